@@ -141,8 +141,12 @@ def exact_quantiles(df: DataFrame, columns: list[str], probabilities: list[float
         F.struct(F.lit(i).alias("c"), finite_or_null(F.col(c)).alias("v")) for i, c in enumerate(columns)
     ])).alias("r")).select("r.c", "r.v").where(F.col("v").isNotNull())
     n_parts = max(1, spark.sparkContext.defaultParallelism)
+    # A deterministic tie-breaker in the range key spreads a value repeated on a large share
+    # of rows over several partitions; equal values are interchangeable for quantiles.
+    tie = F.xxhash64(F.spark_partition_id(), F.monotonically_increasing_id())
     ranked = (
-        vals.repartitionByRange(n_parts, "c", "v").sortWithinPartitions("c", "v")
+        vals.withColumn("__t", tie)
+        .repartitionByRange(n_parts, "c", "v", "__t").sortWithinPartitions("c", "v", "__t")
         .withColumn("__id", F.monotonically_increasing_id())
         .withColumn("__part", F.shiftright(F.col("__id"), 33))
         .withColumn("__pos", F.col("__id").bitwiseAND(F.lit((1 << 33) - 1)))

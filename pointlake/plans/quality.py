@@ -27,6 +27,11 @@ def _points(spark, data_dir):
     return read_table(spark, data_dir, "points")
 
 
+def class_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The class dictionary: code and description of every land-cover class."""
+    return read_table(spark, data_dir, "class_codes").select("Classification", "Description")
+
+
 def class_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Points per class code over all tiles (null its own group)."""
     return Q.class_counts(_points(spark, data_dir).select("Classification"))
@@ -157,7 +162,7 @@ def load_points_view(spark: SparkSession, data_dir: str, view: str = "points") -
     pts.createOrReplaceTempView(view)
     codes = read_table(spark, data_dir, "class_codes")
     codes.createOrReplaceTempView("class_codes")
-    for row in preview_points(spark, data_dir, 5).collect():
+    for row in preview_points(spark, data_dir).collect():
         log.info("preview: %s", row)
     return pts
 
@@ -206,7 +211,9 @@ def tile_null_audit(spark: SparkSession, data_dir: str, pattern: str = TRAIN_WOR
     """Nulls per legacy training file and column after casting, in one pass over all files."""
     legacy = _legacy(spark, data_dir).where(base_name(F.col("tile_file")).rlike(pattern))
     report = Q.null_report(PR.cast_to_double(legacy), LEGACY_COLUMNS, group=["tile_file"])
-    return report.select("tile_file", "column", "null_count", "file_has_nulls")
+    audit = report.select("tile_file", "column", "null_count", "file_has_nulls")
+    log.info("legacy training files with nulls: %s", files_with_nulls(audit).first()[0])
+    return audit
 
 
 TILE_NULL_AUDIT_SQL = """

@@ -66,3 +66,15 @@ def test_exact_quantiles_brute_force(spark):
     assert got["a"]["count"] == len(clean)
     assert [got["a"]["q0"], got["a"]["q1"], got["a"]["q2"]] == pytest.approx(list(expect))
     assert [got["b"]["q0"], got["b"]["q1"], got["b"]["q2"]] == [1.0, 1.0, 1.0]
+
+
+def test_exact_quantiles_with_a_hot_value(spark):
+    """A value held by a third of the rows still gives the exact quartiles."""
+    import numpy as np
+
+    from pointlake.operators.quality import exact_quantiles
+
+    vals = [7.0] * 300 + [float(i) for i in range(600)]
+    df = spark.createDataFrame([(v,) for v in vals], "a double").repartition(5)
+    got = exact_quantiles(df, ["a"], [0.25, 0.5, 0.75]).first()
+    assert [got["q0"], got["q1"], got["q2"]] == pytest.approx(list(np.percentile(vals, [25, 50, 75])))
