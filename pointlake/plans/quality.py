@@ -317,3 +317,69 @@ k AS (SELECT * FROM c WHERE """ + " AND ".join(f"{c} IS NOT NULL AND NOT isnan({
 """ + " UNION ALL ".join(
     f"SELECT '{c}' AS \"column\", count({c}) AS count, avg({c}) AS mean, stddev_samp({c}) AS stddev, "
     f"min({c}) AS min, max({c}) AS max FROM k" for c in PROFILE_COLUMNS)
+
+
+# --- per-tile anomaly audits ---------------------------------------------------------------
+
+# Largest value of a 16-bit signed band; a band sum above it overflows 16-bit arithmetic.
+SHORT_MAX = 32767
+
+
+def tile_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per tile, in one pass: rows and counts of each known defect of laser points.
+
+    short_xyz: coordinate array null or with fewer than three values; nan_z: NaN
+    elevation; null_bands: any of the four bands null; zero_returns: pulse with 0 returns;
+    return_above_count: return number above the number of returns; black_bands: all four
+    bands 0; band_sum_overflow: Red + Infrared above the 16-bit range; null_label: no class.
+    """
+    pts = _points(spark, data_dir)
+    z = xyz_element(F.col("xyz"), 2)
+    bands = [F.col(c) for c in ("Red", "Green", "Blue", "Infrared")]
+    any_null_band = bands[0].isNull() | bands[1].isNull() | bands[2].isNull() | bands[3].isNull()
+    black = (bands[0] == 0) & (bands[1] == 0) & (bands[2] == 0) & (bands[3] == 0)
+    return pts.groupBy("tile_file").agg(
+        F.count(F.lit(1)).alias("points"),
+        F.count_if(F.col("xyz").isNull() | (F.size("xyz") < 3)).alias("short_xyz"),
+        F.count_if(F.isnan(z)).alias("nan_z"),
+        F.count_if(any_null_band).alias("null_bands"),
+        F.count_if(F.col("NumberOfReturns") == 0).alias("zero_returns"),
+        F.count_if(F.col("ReturnNumber") > F.col("NumberOfReturns")).alias("return_above_count"),
+        F.count_if(black).alias("black_bands"),
+        F.count_if(F.col("Red").cast("int") + F.col("Infrared").cast("int") > SHORT_MAX).alias("band_sum_overflow"),
+        F.count_if(F.col("Classification").isNull()).alias("null_label"),
+    )
+
+
+TILE_ANOMALIES_SQL = """
+SELECT tile_file, count(*) AS points,
+  count(*) FILTER (WHERE xyz IS NULL OR len(xyz) < 3) AS short_xyz,
+  count(*) FILTER (WHERE isnan(xyz[3])) AS nan_z,
+  count(*) FILTER (WHERE Red IS NULL OR Green IS NULL OR Blue IS NULL OR Infrared IS NULL) AS null_bands,
+  count(*) FILTER (WHERE NumberOfReturns = 0) AS zero_returns,
+  count(*) FILTER (WHERE ReturnNumber > NumberOfReturns) AS return_above_count,
+  count(*) FILTER (WHERE Red = 0 AND Green = 0 AND Blue = 0 AND Infrared = 0) AS black_bands,
+  count(*) FILTER (WHERE Red::INTEGER + Infrared::INTEGER > 32767) AS band_sum_overflow,
+  count(*) FILTER (WHERE Classification IS NULL) AS null_label
+FROM points GROUP BY tile_file
+"""
+
+
+def duplicate_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per tile: rows, distinct rows and exact repeats (rows beyond the first copy).
+
+    Rows are grouped by all their values with map-side partial aggregation, so a tile's
+    copies are combined before the shuffle; the per-tile totals then sum small counts.
+    """
+    pts = _points(spark, data_dir)
+    copies = pts.groupBy(*pts.columns).agg(F.count(F.lit(1)).alias("__n"))
+    return copies.groupBy("tile_file").agg(
+        F.sum("__n").alias("points"), F.count(F.lit(1)).alias("distinct_points"),
+        (F.sum("__n") - F.count(F.lit(1))).alias("repeated_points"))
+
+
+DUPLICATE_POINTS_SQL = """
+WITH c AS (SELECT tile_file, count(*) AS n FROM points GROUP BY """ + ", ".join(_POINT_COLUMNS) + """)
+SELECT tile_file, sum(n)::BIGINT AS points, count(*) AS distinct_points, (sum(n) - count(*))::BIGINT AS repeated_points
+FROM c GROUP BY tile_file
+"""

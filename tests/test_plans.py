@@ -10,6 +10,7 @@ def _plan(df) -> str:
 
 
 def test_point_features_one_aggregate_and_no_cell_window(spark, sf001):
+    spark.catalog.clearCache()
     plan = _plan(features.point_features_job(spark, sf001))
     assert plan.count("Expand") == 1, plan
     assert plan.count("FileScan parquet") == 2, plan

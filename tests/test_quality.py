@@ -22,6 +22,8 @@ CASES = [
     (P.single_file_null_report, P.SINGLE_FILE_NULL_REPORT_SQL),
     (P.tile_null_audit, P.TILE_NULL_AUDIT_SQL),
     (P.legacy_tile_profile, P.LEGACY_TILE_PROFILE_SQL),
+    (P.tile_anomalies, P.TILE_ANOMALIES_SQL),
+    (P.duplicate_points, P.DUPLICATE_POINTS_SQL),
 ]
 
 
