@@ -32,6 +32,9 @@ def class_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "class_codes").select("Classification", "Description")
 
 
+CLASS_DICTIONARY_SQL = "SELECT Classification, Description FROM class_codes"
+
+
 def class_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Points per class code over all tiles (null its own group)."""
     return Q.class_counts(_points(spark, data_dir).select("Classification"))

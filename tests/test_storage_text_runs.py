@@ -103,3 +103,12 @@ def test_log_message_keeps_later_hyphens(spark):
     params = run_parameters(msgs).first()
     assert params["Percentage"] == pytest.approx(0.00001)
     assert params["Num Cores"] == 3
+
+
+def test_union_runs_aligns_columns_by_name(spark):
+    from pointlake.operators.runs import union_runs
+
+    a = spark.createDataFrame([("r1", 1)], "run string, numTasks long")
+    b = spark.createDataFrame([(2.5, "r2")], "Percentage double, run string")
+    got = sorted(map(tuple, union_runs([a, b]).select("run", "numTasks", "Percentage").collect()))
+    assert got == [("r1", 1, None), ("r2", None, 2.5)]
