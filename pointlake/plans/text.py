@@ -66,15 +66,17 @@ SELECT (SELECT count(*) FROM corpus_lines) AS lines,
 """
 
 
-def word_count_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def word_count_job(spark: SparkSession, data_dir: str, output: str | None = None,
+                   replace: bool = False) -> DataFrame:
     """Word counts without stop words, saved as text part files, with corpus totals logged.
 
-    ``output`` is replaced by part files holding one ``('word', count)`` line per word;
-    by default a fresh folder below the checkpoint root is used.
+    ``output`` receives part files holding one ``('word', count)`` line per word; an
+    existing ``output`` is replaced only when ``replace`` is set. By default a fresh folder
+    below the checkpoint root is used.
     """
     counts = word_counts(spark, data_dir)
     target = output or scratch_path(spark, "word_counts")
-    write_word_counts(counts, target)
+    write_word_counts(counts, target, replace=replace)
     stats = corpus_stats_job(spark, data_dir).first()
     log.info("word counts written to %s; lines=%s words=%s filtered=%s distinct=%s", target,
              stats["lines"], stats["words"], stats["filtered_words"], stats["distinct_words"])

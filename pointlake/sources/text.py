@@ -11,10 +11,14 @@ def scan_text(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     return spark.read.text(paths).withColumn("source_file", F.col("_metadata.file_path"))
 
 
-def write_word_counts(counts: DataFrame, path: str) -> None:
-    """Replace ``path`` with text part files, one line ``('word', count)`` per word."""
+def write_word_counts(counts: DataFrame, path: str, replace: bool = False) -> None:
+    """Write text part files to ``path``, one line ``('word', count)`` per word.
+
+    An existing folder is an error unless ``replace`` is set, in which case the caller has
+    asked for its contents to be replaced.
+    """
     line = F.format_string("('%s', %d)", F.col("word"), F.col("count"))
-    counts.select(line.alias("value")).write.mode("overwrite").text(path)
+    counts.select(line.alias("value")).write.mode("overwrite" if replace else "errorifexists").text(path)
 
 
 def scan_csv_tagged(spark: SparkSession, root: str) -> DataFrame:
@@ -27,6 +31,7 @@ def scan_csv_tagged(spark: SparkSession, root: str) -> DataFrame:
     return df.withColumn("name_file_csv", F.regexp_replace(F.col("_metadata.file_name"), r"\.csv$", ""))
 
 
-def write_csv(df: DataFrame, path: str) -> None:
-    """Write a table as CSV part files with a header row."""
-    df.write.mode("overwrite").option("header", True).csv(path)
+def write_csv(df: DataFrame, path: str, replace: bool = False) -> None:
+    """Write a table as CSV part files with a header row (an existing folder is an error
+    unless ``replace`` is set)."""
+    df.write.mode("overwrite" if replace else "errorifexists").option("header", True).csv(path)

@@ -80,6 +80,12 @@ def in_split(path: Column, split: str) -> Column:
 
 # --- file layout -------------------------------------------------------------------------
 
+def tile_path_of(file_path: Column) -> Column:
+    """A tile's path as the rest of the engine names it: split folder and file name (the
+    last two parts of the stored file's path)."""
+    return F.regexp_extract(file_path, r"([^/]+/[^/]+)$", 1)
+
+
 def scan_parquet(spark: SparkSession, root: str, paths: Iterable[str],
                  schema: T.StructType | None = None) -> DataFrame:
     """Read tile files (paths relative to ``root``) as one table with a ``tile_file`` column.
@@ -93,8 +99,7 @@ def scan_parquet(spark: SparkSession, root: str, paths: Iterable[str],
     root = root.rstrip("/")
     reader = spark.read.schema(schema) if schema is not None else spark.read
     df = reader.parquet(*[f"{root}/{p}" for p in rel])
-    # A tile path is its split folder and file name: the last two parts of the file path.
-    return df.withColumn("tile_file", F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+/[^/]+)$", 1))
+    return df.withColumn("tile_file", tile_path_of(F.col("_metadata.file_path")))
 
 
 def scan_parquet_dir(spark: SparkSession, folder: str, schema: T.StructType | None = None) -> DataFrame:
@@ -102,7 +107,7 @@ def scan_parquet_dir(spark: SparkSession, folder: str, schema: T.StructType | No
     reader = spark.read.option("pathGlobFilter", "*.parquet")
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.parquet(folder).withColumn("tile_file", F.col("_metadata.file_path"))
+    return reader.parquet(folder).withColumn("tile_file", tile_path_of(F.col("_metadata.file_path")))
 
 
 def list_files(spark: SparkSession, root: str, pattern: str = TRAIN_WORD_PATTERN) -> DataFrame:

@@ -56,9 +56,12 @@ def test_word_count_files_round_trip(spark, tmp_path):
     counts = spark.createDataFrame([("aa", 3), ("bb", 1)], "word string, count long")
     out = str(tmp_path / "wc")
     TXT.write_word_counts(counts, out)
-    TXT.write_word_counts(counts.limit(1), out)
     lines = sorted(r[0] for r in TXT.scan_text(spark, out).select("value").collect())
-    assert lines == ["('aa', 3)"] or lines == ["('bb', 1)"]
+    assert lines == ["('aa', 3)", "('bb', 1)"]
+    with pytest.raises(Exception):
+        TXT.write_word_counts(counts, out)
+    TXT.write_word_counts(counts.where("word = 'bb'"), out, replace=True)
+    assert [r[0] for r in TXT.scan_text(spark, out).select("value").collect()] == ["('bb', 1)"]
 
 
 def test_csv_round_trip_tagged_by_file(spark, sf001, tmp_path):
@@ -68,3 +71,8 @@ def test_csv_round_trip_tagged_by_file(spark, sf001, tmp_path):
     got = TXT.scan_csv_tagged(spark, str(root))
     assert got.count() == metrics.count()
     assert got.select("name_file_csv").distinct().count() >= 1
+
+
+def test_folder_scan_names_tiles_like_file_scan(spark, tile_root):
+    got = {r[0] for r in TL.scan_parquet_dir(spark, os.path.join(tile_root, "val")).select("tile_file").distinct().collect()}
+    assert got and all(p.startswith("val/") and p.endswith(".parquet") for p in got)
