@@ -386,3 +386,66 @@ WITH c AS (SELECT tile_file, count(*) AS n FROM points GROUP BY """ + ", ".join(
 SELECT tile_file, sum(n)::BIGINT AS points, count(*) AS distinct_points, (sum(n) - count(*))::BIGINT AS repeated_points
 FROM c GROUP BY tile_file
 """
+
+
+def legacy_copy_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Legacy text copies next to their typed tiles.
+
+    Per legacy tile: the typed tile path it copies (without the leading ``legacy/``), its
+    rows, its complete rows after the cast (no null or NaN value), and the rows of the
+    typed tile (0 when the typed tile has none). Both sides are aggregated per tile before
+    the join, so the join is between two per-tile tables.
+    """
+    cast = PR.cast_to_double(_legacy(spark, data_dir))
+    complete = F.lit(True)
+    for c in LEGACY_COLUMNS:
+        complete = complete & F.col(c).isNotNull() & ~F.isnan(F.col(c))
+    legacy = cast.groupBy("tile_file").agg(
+        F.count(F.lit(1)).alias("legacy_rows"), F.count_if(complete).alias("legacy_complete_rows")
+    ).withColumn("tile_path", F.regexp_replace("tile_file", "^legacy/", ""))
+    typed = _points(spark, data_dir).groupBy(F.col("tile_file").alias("__typed")).agg(
+        F.count(F.lit(1)).alias("typed_rows"))
+    joined = legacy.join(typed, F.col("tile_path") == F.col("__typed"), "left")
+    return joined.select(F.col("tile_file").alias("legacy_file"), "tile_path", "legacy_rows", "legacy_complete_rows",
+                         F.coalesce("typed_rows", F.lit(0)).alias("typed_rows"))
+
+
+LEGACY_COPY_CHECK_SQL = """
+WITH c AS (SELECT tile_file, """ + ", ".join(f"{legacy_cast(c)} AS {c}" for c in LEGACY_COLUMNS) + """ FROM legacy_points),
+l AS (SELECT tile_file, count(*) AS legacy_rows,
+             count(*) FILTER (WHERE """ + " AND ".join(f"{c} IS NOT NULL AND NOT isnan({c})" for c in LEGACY_COLUMNS) + """) AS legacy_complete_rows
+      FROM c GROUP BY tile_file),
+t AS (SELECT tile_file, count(*) AS typed_rows FROM points GROUP BY tile_file)
+SELECT l.tile_file AS legacy_file, regexp_replace(l.tile_file, '^legacy/', '') AS tile_path, l.legacy_rows,
+       l.legacy_complete_rows, coalesce(t.typed_rows, 0) AS typed_rows
+FROM l LEFT JOIN t ON regexp_replace(l.tile_file, '^legacy/', '') = t.tile_file
+"""
+
+# A day in GPS seconds: points stamped this long before their tile's latest point are late.
+LATE_GAP_SECONDS = 86_400.0
+
+
+def late_points(spark: SparkSession, data_dir: str, gap_seconds: float = LATE_GAP_SECONDS) -> DataFrame:
+    """Per tile: points, points with a GPS time, and late points stamped more than
+    ``gap_seconds`` before the tile's latest GPS time, with the earliest and latest times.
+
+    The latest time per tile is a partial aggregate joined back on the tile; a crowded tile
+    is split by adaptive execution in that join.
+    """
+    pts = _points(spark, data_dir).select("tile_file", "GpsTime")
+    latest = pts.groupBy(F.col("tile_file").alias("__t")).agg(F.max("GpsTime").alias("__latest"))
+    j = pts.join(latest, F.col("tile_file") == F.col("__t"), "left")
+    late = F.col("GpsTime") < F.col("__latest") - F.lit(float(gap_seconds))
+    return j.groupBy("tile_file").agg(
+        F.count(F.lit(1)).alias("points"), F.count("GpsTime").alias("timed_points"),
+        F.count_if(late).alias("late_points"), F.min("GpsTime").alias("earliest_gps_time"),
+        F.max("GpsTime").alias("latest_gps_time"))
+
+
+LATE_POINTS_SQL = """
+WITH m AS (SELECT tile_file, max(GpsTime) AS latest FROM points GROUP BY tile_file)
+SELECT p.tile_file, count(*) AS points, count(p.GpsTime) AS timed_points,
+       count(*) FILTER (WHERE p.GpsTime < m.latest - 86400.0) AS late_points,
+       min(p.GpsTime) AS earliest_gps_time, max(p.GpsTime) AS latest_gps_time
+FROM points p JOIN m ON p.tile_file = m.tile_file GROUP BY p.tile_file
+"""

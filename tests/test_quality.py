@@ -24,6 +24,9 @@ CASES = [
     (P.legacy_tile_profile, P.LEGACY_TILE_PROFILE_SQL),
     (P.tile_anomalies, P.TILE_ANOMALIES_SQL),
     (P.duplicate_points, P.DUPLICATE_POINTS_SQL),
+    (P.legacy_copy_check, P.LEGACY_COPY_CHECK_SQL),
+    (P.late_points, P.LATE_POINTS_SQL),
+    (P.class_dictionary, P.CLASS_DICTIONARY_SQL),
 ]
 
 
