@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from pointlake.functions import returns as R
 from pointlake.functions import spectral as S
-from pointlake.functions.geometry import cell_pair, xyz_element
+from pointlake.functions.geometry import cell_index, cell_pair, xyz_element
 from pointlake.sources.tiles import split_of
 
 # Cell sizes in metres: ground cells for height, neighbourhood cells for local statistics.
@@ -52,8 +52,6 @@ def grid_cells(df: DataFrame, size: float = LOCAL_CELL_SIZE, x: str = "x", y: st
 
     Each part is computed on its own; a null or NaN coordinate nulls only its part.
     """
-    from pointlake.functions.geometry import cell_index
-
     return df.withColumns({"cell_x": cell_index(F.col(x), size), "cell_y": cell_index(F.col(y), size)})
 
 
