@@ -14,6 +14,6 @@ def words_of(line: Column, pattern: str = WORD_PATTERN) -> Column:
     return F.regexp_extract_all(F.lower(line), F.lit(pattern), 0)
 
 
-def line_length(line: Column) -> Column:
-    """Length in characters (code points, not bytes); null in, null out."""
-    return F.char_length(line)
+def string_length(s: Column) -> Column:
+    """Length of a string in characters (code points, not bytes) as an int; null in, null out."""
+    return F.char_length(s)

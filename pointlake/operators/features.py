@@ -139,12 +139,8 @@ def add_terrain_features(df: DataFrame, keys: list[str] | None = None,
     cond = [F.col(c).eqNullSafe(F.col("__s" + c)) for c in join_cols]
     out = pts.join(stats, cond, "left").drop(*["__s" + c for c in join_cols])
     z = F.col("z").cast("double")
-    roughness = F.coalesce(
-        F.try_divide(F.col("local_z_std"), F.col("local_z_range") + F.lit(ROUGHNESS_EPSILON)), F.lit(0.0))
-    return out.withColumns({
-        "height_above_ground": z - F.col("ground_z"),
-        "roughness": roughness,
-    }).drop("__gx", "__gy", "__lx", "__ly", "ground_z")
+    out = out.withColumn("height_above_ground", z - F.col("ground_z"))
+    return roughness(out).drop("__gx", "__gy", "__lx", "__ly", "ground_z")
 
 
 def _attach_cell_aggregate(df: DataFrame, keys: list[str], size: float, aggs: dict[str, Column]) -> DataFrame:
@@ -186,9 +182,13 @@ def local_stats(df: DataFrame, keys: list[str] | None = None, size: float = LOCA
     std = F.when(has_nan, nan).when(F.col("__nz") < 2, F.lit(0.0)).otherwise(F.col("__std"))
     z_range = F.when(has_nan, nan).otherwise(F.col("__zmax") - F.col("__zmin"))
     out = out.withColumns({"local_z_std": std, "local_z_range": z_range})
-    roughness = F.coalesce(
-        F.try_divide(F.col("local_z_std"), F.col("local_z_range") + F.lit(ROUGHNESS_EPSILON)), F.lit(0.0))
-    return out.withColumn("roughness", roughness).drop("__nz", "__std", "__has_nan", "__zmin", "__zmax")
+    return roughness(out).drop("__nz", "__std", "__has_nan", "__zmin", "__zmax")
+
+
+def roughness(df: DataFrame) -> DataFrame:
+    """Add roughness = local_z_std / (local_z_range + 0.01), 0.0 when that is null."""
+    value = F.try_divide(F.col("local_z_std"), F.col("local_z_range") + F.lit(ROUGHNESS_EPSILON))
+    return df.withColumn("roughness", F.coalesce(value, F.lit(0.0)))
 
 
 def return_features(df: DataFrame, r: str = "ReturnNumber", n: str = "NumberOfReturns") -> DataFrame:

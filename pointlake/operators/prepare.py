@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pointlake.functions.casts import text_to_double
-from pointlake.sources.tiles import LEGACY_COLUMNS
+from pointlake.sources.tiles import CLASSIFIER_COLUMNS, LEGACY_COLUMNS
 
 # Acquisition columns of legacy tiles that carry no land-cover signal.
 ACQUISITION_COLUMNS = [
@@ -16,6 +16,14 @@ ACQUISITION_COLUMNS = [
 ]
 
 
+def select_point_columns(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Prune points to the columns the classifier reads (plus tile_file when present);
+    the pruning reaches the Parquet scan."""
+    cols = list(columns or CLASSIFIER_COLUMNS)
+    keep = ["tile_file"] if "tile_file" in df.columns and "tile_file" not in cols else []
+    return df.select(*keep, *cols)
+
+
 def cast_to_double(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Cast text columns (default: the 22 legacy value columns) to double; unreadable text
     becomes null, never an error."""

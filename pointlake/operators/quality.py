@@ -75,6 +75,12 @@ def null_report(df: DataFrame, columns: list[str], group: list[str] | None = Non
         *group, "__r.column", "__r.null_count", "file_has_nulls", "total_rows")
 
 
+def file_null_audit(df: DataFrame, columns: list[str], file_col: str = "tile_file") -> DataFrame:
+    """Nulls per file and column, whether the file has any, and its rows: one scan of all
+    files, grouped by file."""
+    return null_report(df, columns, group=[file_col])
+
+
 def describe_columns(df: DataFrame, columns: list[str]) -> DataFrame:
     """count, mean, sample deviation, min and max per column as doubles, one pass.
 

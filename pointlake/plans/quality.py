@@ -13,7 +13,7 @@ from pointlake.operators import quality as Q
 from pointlake.operators.features import with_split
 from pointlake.plans.sql_parts import legacy_cast
 from pointlake.session import attach_scalars
-from pointlake.sources.tables import read_table
+from pointlake.sources.tables import read_table, register_view
 from pointlake.sources.tiles import LEGACY_COLUMNS, TRAIN_WORD_PATTERN, base_name
 
 log = logging.getLogger(__name__)
@@ -159,12 +159,8 @@ def load_points_view(spark: SparkSession, data_dir: str, view: str = "points") -
     The view lets analysts query the points by name with SQL; the cache keeps the pruned
     columns in executor memory (spilling to disk) for repeated queries.
     """
-    from pyspark import StorageLevel
-
-    pts = _points(spark, data_dir).select(*VIEW_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
-    pts.createOrReplaceTempView(view)
-    codes = read_table(spark, data_dir, "class_codes")
-    codes.createOrReplaceTempView("class_codes")
+    pts = register_view(_points(spark, data_dir).select(*VIEW_COLUMNS), view, cache=True)
+    register_view(class_dictionary(spark, data_dir), "class_codes", cache=False)
     for row in preview_points(spark, data_dir).collect():
         log.info("preview: %s", row)
     return pts
@@ -213,7 +209,7 @@ def single_file_null_report(spark: SparkSession, data_dir: str, tile_file: str |
 def tile_null_audit(spark: SparkSession, data_dir: str, pattern: str = TRAIN_WORD_PATTERN) -> DataFrame:
     """Nulls per legacy training file and column after casting, in one pass over all files."""
     legacy = _legacy(spark, data_dir).where(base_name(F.col("tile_file")).rlike(pattern))
-    report = Q.null_report(PR.cast_to_double(legacy), LEGACY_COLUMNS, group=["tile_file"])
+    report = Q.file_null_audit(PR.cast_to_double(legacy), LEGACY_COLUMNS)
     audit = report.select("tile_file", "column", "null_count", "file_has_nulls")
     log.info("legacy training files with nulls: %s", files_with_nulls(audit).first()[0])
     return audit

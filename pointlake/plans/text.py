@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pointlake.functions.text import line_length
+from pointlake.functions.text import string_length
 from pointlake.operators import text as TX
 from pointlake.session import scratch_path
 from pointlake.sources.tables import read_table
@@ -87,7 +87,7 @@ def word_count_job(spark: SparkSession, data_dir: str, output: str | None = None
 
 def line_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Length in characters of every corpus line."""
-    return _lines(spark, data_dir).select("book", "line_no", line_length(F.col("line")).alias("length"))
+    return _lines(spark, data_dir).select("book", "line_no", string_length(F.col("line")).alias("length"))
 
 
 LINE_LENGTHS_SQL = "SELECT book, line_no, length(line)::INTEGER AS length FROM corpus_lines"

@@ -102,6 +102,13 @@ def scan_parquet(spark: SparkSession, root: str, paths: Iterable[str],
     return df.withColumn("tile_file", tile_path_of(F.col("_metadata.file_path")))
 
 
+def scan_with_schema(spark: SparkSession, root: str, paths: Iterable[str],
+                     schema: T.StructType = LEGACY_TILE_SCHEMA) -> DataFrame:
+    """Read tile files with a declared schema (default: the 22 text columns of legacy
+    tiles) instead of the types in their footers; the schema must match the stored types."""
+    return scan_parquet(spark, root, paths, schema=schema)
+
+
 def scan_parquet_dir(spark: SparkSession, folder: str, schema: T.StructType | None = None) -> DataFrame:
     """Read every ``*.parquet`` file of a folder as one table (side files are ignored)."""
     reader = spark.read.option("pathGlobFilter", "*.parquet")
