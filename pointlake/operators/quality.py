@@ -146,7 +146,8 @@ def exact_quantiles(df: DataFrame, columns: list[str], probabilities: list[float
     vals = df.select(F.explode(F.array(*[
         F.struct(F.lit(i).alias("c"), finite_or_null(F.col(c)).alias("v")) for i, c in enumerate(columns)
     ])).alias("r")).select("r.c", "r.v").where(F.col("v").isNotNull())
-    n_parts = max(1, spark.sparkContext.defaultParallelism)
+    # As many range partitions as the session shuffles into, and at least one per core.
+    n_parts = max(1, spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
     # A deterministic tie-breaker in the range key spreads a value repeated on a large share
     # of rows over several partitions; equal values are interchangeable for quantiles.
     tie = F.xxhash64(F.spark_partition_id(), F.monotonically_increasing_id())
