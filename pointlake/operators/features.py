@@ -63,9 +63,10 @@ def cell_statistics(df: DataFrame, keys: list[str], ground_size: float = GROUND_
                     local_size: float = LOCAL_CELL_SIZE) -> DataFrame:
     """Terrain statistics for every (keys, local cell, ground cell) combination present.
 
-    Returns the keys and the four cell parts (prefixed ``__s``) plus the height reference and local statistics:
-    ``ground_z`` (least non-NaN z of the ground cell), ``local_density``, ``local_z_std``,
-    ``local_z_range``. Input needs ``keys`` and x, y, z.
+    Returns the keys and the four cell parts (prefixed ``__s``) plus the height reference and
+    local statistics: ``ground_z`` (least non-NaN z of the ground cell), ``local_density``,
+    ``local_z_std``, ``local_z_range``, and ``__rows``, the points of the combination.
+    Input needs ``keys`` and x, y, z.
     """
     gx, gy = cell_pair(F.col("x"), F.col("y"), ground_size)
     lx, ly = cell_pair(F.col("x"), F.col("y"), local_size)
@@ -116,19 +117,35 @@ def cell_statistics(df: DataFrame, keys: list[str], ground_size: float = GROUND_
             F.max(F.when(is_local, F.col("local_density"))).over(w_local).alias("local_density"),
             F.max(F.when(is_local, std)).over(w_local).alias("local_z_std"),
             F.max(F.when(is_local, z_range)).over(w_local).alias("local_z_range"),
+            F.col("local_density").alias("__rows"),
         )
         .where(gid == 0)
         .select(*[F.col(c).alias("__s" + c) for c in both], "ground_z", "local_density",
-                "local_z_std", "local_z_range")
+                "local_z_std", "local_z_range", "__rows")
     )
 
 
+# Most salted parts a crowded cell combination is split into.
+MAX_SALTS = 100_000
+# Most crowded combinations whose salt counts are broadcast to the points.
+MAX_HOT_CELLS = 1_000_000
+
+
 def add_terrain_features(df: DataFrame, keys: list[str] | None = None,
-                         ground_size: float = GROUND_CELL_SIZE, local_size: float = LOCAL_CELL_SIZE) -> DataFrame:
+                         ground_size: float = GROUND_CELL_SIZE, local_size: float = LOCAL_CELL_SIZE,
+                         hot_cell_rows: int | None = None) -> DataFrame:
     """Add height_above_ground, local_density, local_z_std, local_z_range and roughness.
 
     ``df`` needs x, y, z and the ``keys`` columns (default ``split``). Rows are never
     dropped or duplicated: each point meets exactly one row of the cell table.
+
+    By default a crowded cell in the join is left to adaptive execution's skew-join split.
+    With ``hot_cell_rows`` the split is explicit: the cell table is materialised once in the
+    checkpoint folder, every cell combination with more points than ``hot_cell_rows`` is
+    split into ceil(points / hot_cell_rows) salted parts, its statistics row is copied once
+    per part, and each of its points picks a part by a hash of its values. The crowded
+    combinations (at most rows / ``hot_cell_rows`` of them) are counted before being
+    broadcast to the points.
     """
     keys = list(keys or ["split"])
     stats = cell_statistics(df, keys, ground_size, local_size)
@@ -137,7 +154,23 @@ def add_terrain_features(df: DataFrame, keys: list[str] | None = None,
     pts = df.withColumns({"__gx": gx, "__gy": gy, "__lx": lx, "__ly": ly})
     join_cols = [*keys, "__gx", "__gy", "__lx", "__ly"]
     cond = [F.col(c).eqNullSafe(F.col("__s" + c)) for c in join_cols]
-    out = pts.join(stats, cond, "left").drop(*["__s" + c for c in join_cols])
+    if hot_cell_rows:
+        from pointlake.session import cut_lineage
+
+        stats = cut_lineage(stats)
+        salts = F.least(F.lit(MAX_SALTS), F.greatest(F.lit(1), F.ceil(F.col("__rows") / F.lit(hot_cell_rows))))
+        hot = stats.where(F.col("__rows") > hot_cell_rows).select(
+            *[F.col("__s" + c).alias("__h" + c) for c in join_cols], salts.cast("long").alias("__salts"))
+        n_hot = hot.count()
+        if 0 < n_hot <= MAX_HOT_CELLS:
+            hot_cond = [F.col(c).eqNullSafe(F.col("__h" + c)) for c in join_cols]
+            pts = pts.join(F.broadcast(hot), hot_cond, "left").drop(*["__h" + c for c in join_cols])
+            row_hash = F.xxhash64(*[F.col(c) for c in df.columns])
+            pts = pts.withColumn("__salt", F.when(F.col("__salts").isNull(), F.lit(0)).otherwise(
+                F.pmod(row_hash, F.col("__salts")))).drop("__salts")
+            stats = stats.withColumn("__ssalt", F.explode(F.sequence(F.lit(0), salts.cast("long") - 1)))
+            cond = cond + [F.col("__salt") == F.col("__ssalt")]
+    out = pts.join(stats, cond, "left").drop(*["__s" + c for c in join_cols], "__salt", "__ssalt", "__rows")
     z = F.col("z").cast("double")
     out = out.withColumn("height_above_ground", z - F.col("ground_z"))
     return roughness(out).drop("__gx", "__gy", "__lx", "__ly", "ground_z")
@@ -215,17 +248,18 @@ def water_index(df: DataFrame) -> DataFrame:
 
 
 def point_features(points: DataFrame, keys: list[str] | None = None,
-                   carry: list[str] | None = None) -> DataFrame:
+                   carry: list[str] | None = None, hot_cell_rows: int | None = None) -> DataFrame:
     """The full feature table: one row per point with the 21 features.
 
     ``points`` holds tile_file, xyz, the label and the bands and return counts. Cells
     group rows sharing ``keys`` (default: the split, derived from tile_file). Output
     columns: tile_file, split, Classification, then the features in vector order, then
-    any ``carry`` columns.
+    any ``carry`` columns. ``hot_cell_rows`` turns on the explicit split of crowded cells
+    described in ``add_terrain_features``.
     """
     carry = list(carry or [])
     df = points if "split" in points.columns else with_split(points)
     df = split_xyz(df)
-    df = add_terrain_features(df, keys or ["split"])
+    df = add_terrain_features(df, keys or ["split"], hot_cell_rows=hot_cell_rows)
     df = vegetation_index(water_index(return_features(df)))
     return df.select("tile_file", "split", "Classification", *FEATURE_COLUMNS, *carry)

@@ -137,3 +137,18 @@ def test_features_do_not_depend_on_partitioning(spark, sf001):
 
     a, b = summary(pts), summary(pts.repartition(13))
     assert a[1] == b[1] and a[2] == b[2] and a[0] == pytest.approx(b[0])
+
+
+def test_salted_cells_give_the_same_features(spark, sf001):
+    """Splitting every cell of more than 3 points into salted parts changes no value."""
+    pts = spark.read.parquet(f"{sf001}/points.parquet")
+    cols = ["tile_file", "z", "height_above_ground", "local_density", "local_z_std", "local_z_range", "roughness"]
+    plain = FE.point_features(pts).select(*cols)
+    salted = FE.point_features(pts, hot_cell_rows=3).select(*cols)
+    assert salted.count() == plain.count()
+    # NaN never equals NaN in a set difference of doubles, so compare with NaN as null.
+    def norm(df):
+        return df.select(*[F.when(~F.isnan(c), F.col(c)).alias(c) if c != "tile_file" and c != "local_density"
+                           else F.col(c) for c in cols])
+    assert norm(salted).exceptAll(norm(plain)).count() == 0
+    assert norm(plain).exceptAll(norm(salted)).count() == 0
