@@ -112,3 +112,20 @@ def test_union_runs_aligns_columns_by_name(spark):
     b = spark.createDataFrame([(2.5, "r2")], "Percentage double, run string")
     got = sorted(map(tuple, union_runs([a, b]).select("run", "numTasks", "Percentage").collect()))
     assert got == [("r1", 1, None), ("r2", None, 2.5)]
+
+
+@pytest.mark.parametrize("fraction", [0.3, 0.75])
+def test_sample_manifest_files_equals_brute_force(spark, sf001, fraction):
+    """The chosen files are the floor(fraction * n) smallest seeded MD5 keys of each split."""
+    import hashlib
+    from collections import defaultdict
+
+    by_split = defaultdict(list)
+    for r in SJ.parse_manifest_job(spark, sf001).collect():
+        key = hashlib.md5(f"420:{r['file_path']}".encode()).hexdigest()
+        by_split[r["split"]].append((key, r["file_path"]))
+    expected = set()
+    for split, files in by_split.items():
+        expected |= {(split, p) for _, p in sorted(files)[: int(fraction * len(files))]}
+    got = {(r["split"], r["file_path"]) for r in SJ.sample_manifest_files_job(spark, sf001, fraction, 420).collect()}
+    assert got == expected
