@@ -35,8 +35,8 @@ def logged_at(line: Column) -> Column:
 def message(line: Column, marker: str = APP_MARKER) -> Column:
     """Text after the first ' - ' that follows the marker, trimmed; null without one."""
     rest = F.regexp_extract(line, _marker_regex(marker) + r"(.*)$", 2)
-    pos = F.instr(rest, " - ")
-    return F.when(pos > 0, strip_ws(F.substring(rest, pos + 3, 1 << 20)))
+    after = F.regexp_extract(rest, r"^.*? - (.*)$", 1)
+    return F.when(F.instr(rest, " - ") > 0, strip_ws(after))
 
 
 def value_after_last_colon(msg: Column) -> Column:

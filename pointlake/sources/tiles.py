@@ -9,6 +9,7 @@ operator works the same way on either.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -165,8 +166,7 @@ def stored_tiles(listing: DataFrame, prefix: str = "data/") -> DataFrame:
     Keeps paths ending in ``.parquet`` (case matters) whose base name does not start with
     a dot, so side files, markers, READMEs and upper-case copies drop out.
     """
-    rel = F.when(F.col("path").startswith(prefix), F.substring(F.col("path"), len(prefix) + 1, 1 << 20)) \
-        .otherwise(F.col("path"))
+    rel = F.regexp_replace(F.col("path"), "^" + re.escape(prefix), "")
     return (
         listing.select(rel.alias("tile_path"), "modification_time", "length")
         .where(F.col("tile_path").endswith(".parquet") & ~base_name(F.col("tile_path")).startswith("."))
