@@ -76,3 +76,38 @@ def test_csv_round_trip_tagged_by_file(spark, sf001, tmp_path):
 def test_folder_scan_names_tiles_like_file_scan(spark, tile_root):
     got = {r[0] for r in TL.scan_parquet_dir(spark, os.path.join(tile_root, "val")).select("tile_file").distinct().collect()}
     assert got and all(p.startswith("val/") and p.endswith(".parquet") for p in got)
+
+
+def test_legacy_files_read_with_declared_text_schema(spark, sf001, tmp_path):
+    legacy = spark.read.parquet(f"{sf001}/legacy_points.parquet")
+    path = legacy.select("tile_file").first()[0]
+    rel = path.split("/", 1)[1]
+    legacy.where(F.col("tile_file") == path).drop("tile_file").coalesce(1).write.parquet(str(tmp_path / "stage"))
+    part = [f for f in os.listdir(tmp_path / "stage") if f.endswith(".parquet")][0]
+    os.makedirs(tmp_path / "root" / os.path.dirname(rel), exist_ok=True)
+    os.link(tmp_path / "stage" / part, tmp_path / "root" / rel)
+    got = TL.scan_with_schema(spark, str(tmp_path / "root"), [rel])
+    assert set(dict(got.dtypes).values()) == {"string"}
+    assert got.count() == legacy.where(F.col("tile_file") == path).count()
+
+
+def test_register_view_is_queryable(spark, sf001):
+    from pointlake.sources.tables import register_view
+
+    pts = spark.read.parquet(f"{sf001}/points.parquet").select("Classification")
+    view = register_view(pts, "pointlake_test_points")
+    try:
+        n = spark.sql("SELECT count(*) FROM pointlake_test_points").first()[0]
+        assert n == pts.count()
+    finally:
+        view.unpersist()
+        spark.catalog.dropTempView("pointlake_test_points")
+
+
+def test_point_columns_are_pruned_at_the_scan(spark, sf001):
+    from pointlake.operators.prepare import select_point_columns
+
+    df = select_point_columns(spark.read.parquet(f"{sf001}/points.parquet"))
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "GpsTime" not in plan and "ScanAngleRank" not in plan
+    assert df.columns[0] == "tile_file" and len(df.columns) == 10
