@@ -6,10 +6,11 @@ points of one split (or of any other key the caller names) across tiles.
 
 Cell statistics are computed as an aggregate and joined back, never as a window over the
 cell: a window would buffer a whole cell in one task, and one crowded tile can put a large
-share of all points into a handful of cells. One grouping-sets aggregate with map-side
-partial aggregation computes the statistics of both cell sizes and of their intersections
-in a single pass and a single shuffle of partial results; one join attaches them to the
-points (adaptive execution splits a skewed cell, or broadcasts the cell table when small).
+share of all points into a handful of cells. One aggregate with map-side
+partial aggregation combines each cell combination in a single pass and a single shuffle of
+partial results, small windows over the aggregated rows roll combinations up into their
+cells, and one join attaches the statistics to the points (adaptive execution splits a
+skewed cell, or broadcasts the cell table when small).
 """
 
 from __future__ import annotations
@@ -61,68 +62,62 @@ def _valid_z(z: Column) -> Column:
 
 def cell_statistics(df: DataFrame, keys: list[str], ground_size: float = GROUND_CELL_SIZE,
                     local_size: float = LOCAL_CELL_SIZE) -> DataFrame:
-    """Terrain statistics for every (keys, local cell, ground cell) combination present.
+    """Terrain statistics for every (keys, ground cell, local cell) combination present.
 
     Returns the keys and the four cell parts (prefixed ``__s``) plus the height reference and
     local statistics: ``ground_z`` (least non-NaN z of the ground cell), ``local_density``,
     ``local_z_std``, ``local_z_range``, and ``__rows``, the points of the combination.
     Input needs ``keys`` and x, y, z.
+
+    Each point is aggregated once, into its combination of ground and local cell (count,
+    mean, sum of squared deviations, extremes), with map-side partial aggregation. The
+    combinations are then rolled up into their cells with windows over the aggregated
+    rows, which hold one cell's few combinations each (a 2 m cell meets at most four 5 m
+    cells). Deviations merge exactly: M2 = sum(M2_i + n_i * (mean_i - mean)^2).
     """
     gx, gy = cell_pair(F.col("x"), F.col("y"), ground_size)
     lx, ly = cell_pair(F.col("x"), F.col("y"), local_size)
     cells = df.select(*keys, gx.alias("__gx"), gy.alias("__gy"), lx.alias("__lx"), ly.alias("__ly"),
                       F.col("z").cast("double").alias("__z"))
     z = F.col("__z")
-    ground = [*keys, "__gx", "__gy"]
-    local = [*keys, "__lx", "__ly"]
     both = [*keys, "__gx", "__gy", "__lx", "__ly"]
-    stats = cells.groupingSets(
-        [ground, local, both], *both
-    ).agg(
-        F.grouping_id().alias("__gid"),
-        F.min(_valid_z(z)).alias("ground_z"),
-        F.count(F.lit(1)).alias("local_density"),
+    combos = cells.groupBy(*both).agg(
+        F.count(F.lit(1)).alias("__rows"),
         F.count(z).alias("__nz"),
-        F.stddev_samp(z).alias("__std"),
+        F.avg(z).alias("__mean"),
+        (F.var_pop(z) * F.count(z)).alias("__m2"),
         F.max(F.isnan(z).cast("int")).alias("__has_nan"),
         F.min(z).alias("__zmin"),
         F.max(z).alias("__zmax"),
+        F.min(_valid_z(z)).alias("__gmin"),
     )
-    # grouping_id bit i is set when the i-th grouping column is aggregated away; the key
-    # columns come first, then gx, gy, lx, ly.
-    ground_gid = 0b0011
-    local_gid = 0b1100
-    std = (
-        F.when(F.col("__has_nan") == 1, F.lit(float("nan")))
-        .when(F.col("__nz") < 2, F.lit(0.0))
-        .otherwise(F.col("__std"))
+    w_ground = Window.partitionBy(*keys, "__gx", "__gy")
+    w_local = Window.partitionBy(*keys, "__lx", "__ly")
+    nz = F.col("__nz")
+    weighted = F.when(nz > 0, nz * F.col("__mean")).otherwise(F.lit(0.0))
+    local_nz = F.sum(nz).over(w_local)
+    rolled = combos.select(
+        *both, "__rows", "__nz", "__mean", "__m2",
+        F.min("__gmin").over(w_ground).alias("ground_z"),
+        F.sum("__rows").over(w_local).alias("local_density"),
+        local_nz.alias("__lnz"),
+        F.try_divide(F.sum(weighted).over(w_local), local_nz.cast("double")).alias("__lmean"),
+        F.max("__has_nan").over(w_local).alias("__lnan"),
+        F.min("__zmin").over(w_local).alias("__lmin"),
+        F.max("__zmax").over(w_local).alias("__lmax"),
     )
-    z_range = F.when(F.col("__has_nan") == 1, F.lit(float("nan"))).otherwise(F.col("__zmax") - F.col("__zmin"))
-    # Give every combination row the statistics of its two cells with windows over the
-    # aggregated rows (never over raw points): a window partition holds one cell's
-    # aggregate row and its few combination rows. Rows of the other cell size get their
-    # own cell parts in the partition key so that they spread out instead of piling up
-    # under a null key. Filtering on the grouping id above the windows keeps a single
-    # aggregate (a filter directly on it would be pushed below the Expand and split it).
-    gid = F.col("__gid")
-    is_ground, is_local = gid == ground_gid, gid == local_gid
-    w_ground = Window.partitionBy(*keys, "__gx", "__gy",
-                                  F.when(is_local, F.col("__lx")), F.when(is_local, F.col("__ly")))
-    w_local = Window.partitionBy(*keys, "__lx", "__ly",
-                                 F.when(is_ground, F.col("__gx")), F.when(is_ground, F.col("__gy")))
-    return (
-        stats.select(
-            *both, gid,
-            F.max(F.when(is_ground, F.col("ground_z"))).over(w_ground).alias("ground_z"),
-            F.max(F.when(is_local, F.col("local_density"))).over(w_local).alias("local_density"),
-            F.max(F.when(is_local, std)).over(w_local).alias("local_z_std"),
-            F.max(F.when(is_local, z_range)).over(w_local).alias("local_z_range"),
-            F.col("local_density").alias("__rows"),
-        )
-        .where(gid == 0)
-        .select(*[F.col(c).alias("__s" + c) for c in both], "ground_z", "local_density",
-                "local_z_std", "local_z_range", "__rows")
+    spread = F.when(nz > 0, F.col("__m2") + nz * F.pow(F.col("__mean") - F.col("__lmean"), 2)).otherwise(F.lit(0.0))
+    rolled = rolled.withColumn("__lm2", F.sum(spread).over(w_local))
+    nan = F.lit(float("nan"))
+    has_nan = F.col("__lnan") == 1
+    std = (
+        F.when(has_nan, nan)
+        .when(F.col("__lnz") < 2, F.lit(0.0))
+        .otherwise(F.sqrt(F.greatest(F.lit(0.0), F.col("__lm2")) / (F.col("__lnz") - 1)))
     )
+    z_range = F.when(has_nan, nan).otherwise(F.col("__lmax") - F.col("__lmin"))
+    return rolled.select(*[F.col(c).alias("__s" + c) for c in both], "ground_z", "local_density",
+                         std.alias("local_z_std"), z_range.alias("local_z_range"), "__rows")
 
 
 # Most salted parts a crowded cell combination is split into.

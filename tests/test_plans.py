@@ -10,11 +10,19 @@ def _plan(df) -> str:
 
 
 def test_point_features_one_aggregate_and_no_cell_window(spark, sf001):
+    """Points are scanned twice (cell aggregate, final join) and aggregated once; every
+    window sits above the aggregate, never directly over points."""
     spark.catalog.clearCache()
     plan = _plan(features.point_features_job(spark, sf001))
-    assert plan.count("Expand") == 1, plan
     assert plan.count("FileScan parquet") == 2, plan
-    assert "Python" not in plan
+    assert "Expand" not in plan and "Python" not in plan
+    lines = plan.split("\n")
+    scans = [i for i, l in enumerate(lines) if "FileScan parquet" in l]
+    windows = [i for i, l in enumerate(lines) if "Window [" in l or l.strip().startswith("Window")]
+    aggregates = [i for i, l in enumerate(lines) if "HashAggregate" in l]
+    assert windows and aggregates
+    # Plans print children below parents: each window is above some aggregate.
+    assert all(any(a > w for a in aggregates) for w in windows), plan
 
 
 def test_folder_read_pushes_prefix_filter(spark, sf001):
