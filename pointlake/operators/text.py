@@ -50,6 +50,19 @@ def one_row(*aggregates: DataFrame) -> DataFrame:
     return merged.agg(*[F.max(c).alias(c) for c in cols])
 
 
+def line_totals(lines: DataFrame, line_col: str = "line", pattern: str = WORD_PATTERN) -> DataFrame:
+    """One row: lines (empty ones included) and words, from one pass without an explode."""
+    return lines.agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.coalesce(F.sum(F.size(words_of(F.col(line_col), pattern))), F.lit(0)).cast("long").alias("words"))
+
+
+def count_totals(counts: DataFrame) -> DataFrame:
+    """One row: filtered_words (sum of the counts) and distinct_words (rows) of word counts."""
+    return counts.agg(F.coalesce(F.sum("count"), F.lit(0)).cast("long").alias("filtered_words"),
+                      F.count(F.lit(1)).alias("distinct_words"))
+
+
 def corpus_stats(lines: DataFrame, stop_words: DataFrame, line_col: str = "line",
                  pattern: str = WORD_PATTERN) -> DataFrame:
     """lines, words, filtered_words and distinct_words in one row.
@@ -57,14 +70,9 @@ def corpus_stats(lines: DataFrame, stop_words: DataFrame, line_col: str = "line"
     Lines and words come from one pass over the lines (word counts per line, no explode);
     filtered and distinct words from the per-word counts of the kept tokens.
     """
-    per_line = lines.agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.coalesce(F.sum(F.size(words_of(F.col(line_col), pattern))), F.lit(0)).cast("long").alias("words"))
     kept = remove_stop_words(tokenize(lines, [], line_col, pattern), stop_words)
-    per_word = word_count(kept).agg(
-        F.coalesce(F.sum("count"), F.lit(0)).cast("long").alias("filtered_words"),
-        F.count(F.lit(1)).alias("distinct_words"))
-    return one_row(per_line, per_word).select("lines", "words", "filtered_words", "distinct_words")
+    totals = one_row(line_totals(lines, line_col, pattern), count_totals(word_count(kept)))
+    return totals.select("lines", "words", "filtered_words", "distinct_words")
 
 
 def approx_distinct_words(kept_tokens: DataFrame, rsd: float = 0.01) -> DataFrame:

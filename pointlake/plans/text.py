@@ -77,12 +77,14 @@ def word_count_job(spark: SparkSession, data_dir: str, output: str | None = None
     counts = word_counts(spark, data_dir)
     target = output or scratch_path(spark, "word_counts")
     write_word_counts(counts, target, replace=replace)
-    stats = corpus_stats_job(spark, data_dir).first()
-    log.info("word counts written to %s; lines=%s words=%s filtered=%s distinct=%s", target,
-             stats["lines"], stats["words"], stats["filtered_words"], stats["distinct_words"])
-    return spark.read.text(target).select(
+    written = spark.read.text(target).select(
         F.regexp_extract("value", r"^\('(.*)', [0-9]+\)$", 1).alias("word"),
         F.regexp_extract("value", r", ([0-9]+)\)$", 1).cast("long").alias("count"))
+    # Totals: lines and words from one pass over the lines, the rest from the written counts.
+    stats = TX.one_row(TX.line_totals(_lines(spark, data_dir)), TX.count_totals(written)).first()
+    log.info("word counts written to %s; lines=%s words=%s filtered=%s distinct=%s", target,
+             stats["lines"], stats["words"], stats["filtered_words"], stats["distinct_words"])
+    return written
 
 
 def line_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
