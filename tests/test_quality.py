@@ -83,3 +83,33 @@ def test_exact_quantiles_with_a_hot_value(spark):
     df = spark.createDataFrame([(v,) for v in vals], "a double").repartition(5)
     got = exact_quantiles(df, ["a"], [0.25, 0.5, 0.75]).first()
     assert [got["q0"], got["q1"], got["q2"]] == pytest.approx(list(np.percentile(vals, [25, 50, 75])))
+
+
+def test_approx_height_quantiles_rank_error(spark, sf001):
+    """Each returned quartile is an actual height whose rank is within 1% of p * m."""
+    import bisect
+    import math
+
+    from pointlake.operators import features as FE
+    from pointlake.plans.features import approx_height_quantiles
+
+    pts = spark.read.parquet(f"{sf001}/points.parquet")
+    heights = FE.height_above_ground(FE.split_xyz(FE.with_split(pts.select("tile_file", "xyz", "Classification"))))
+    by_class = {}
+    for r in heights.select("Classification", "height_above_ground").collect():
+        h = r["height_above_ground"]
+        by_class.setdefault(r["Classification"], [])
+        if h is not None and not math.isnan(h):
+            by_class[r["Classification"]].append(h)
+    for row in approx_height_quantiles(spark, sf001).collect():
+        values = sorted(by_class[row["Classification"]])
+        m = len(values)
+        if m == 0:
+            assert row["q25"] is None
+            continue
+        assert 0 <= row["q25"] <= row["q50"] <= row["q75"]
+        for p, q in ((0.25, row["q25"]), (0.5, row["q50"]), (0.75, row["q75"])):
+            lo, hi = bisect.bisect_left(values, q), bisect.bisect_right(values, q)
+            assert lo < hi, "not an actual height"
+            # Some rank among the copies of q lies within p * m plus or minus 0.01 * m.
+            assert lo - 0.01 * m - 1 <= p * m <= hi + 0.01 * m, (p, q, lo, hi, m)
