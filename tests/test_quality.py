@@ -113,3 +113,18 @@ def test_approx_height_quantiles_rank_error(spark, sf001):
             assert lo < hi, "not an actual height"
             # Some rank among the copies of q lies within p * m plus or minus 0.01 * m.
             assert lo - 0.01 * m - 1 <= p * m <= hi + 0.01 * m, (p, q, lo, hi, m)
+
+
+def test_sample_points_keeps_class_shares(spark, sf001):
+    from pyspark.sql import functions as F
+
+    pts = spark.read.parquet(f"{sf001}/points.parquet")
+    sample = P.sample_points(spark, sf001, 0.1, seed=11)
+    n, k = pts.count(), sample.count()
+    full = {r[0]: r[1] / n for r in pts.groupBy("Classification").count().collect()}
+    got = {r[0]: r[1] / k for r in sample.groupBy("Classification").count().collect()}
+    for code, share in full.items():
+        se = (share * (1 - share) / k) ** 0.5
+        assert abs(got.get(code, 0.0) - share) <= 5 * se + 1e-12, code
+    assert sample.exceptAll(pts).count() == 0
+    assert sample.select(F.col("tile_file")).count() == k
