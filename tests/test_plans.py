@@ -56,3 +56,9 @@ def test_stop_words_are_broadcast(spark, sf001):
 def test_no_python_evaluation(spark, sf001, job):
     plan = _plan(job(spark, sf001))
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_chosen_tiles_are_pushed_into_the_scan(spark, sf001):
+    plan = _plan(storage.load_sampled_splits(spark, sf001, fraction=0.5))
+    assert "PushedFilters: [IsNotNull(tile_file), In(tile_file" in plan or "In(tile_file" in plan, plan
+    assert "BroadcastHashJoin" in plan
