@@ -41,11 +41,15 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return leaks.select("doc_id", F.col("leak.item").alias("item_id"), "leak.containment")
 
 
+def _is_kind(kind: int):
+    return lambda span: span["kind"] == kind
+
+
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Credentials per document: counts of the strong kinds, a digest of their spans, and all spans."""
     found = find_secrets(read_table(spark, data_dir, "documents"))
     strong = F.filter("spans", lambda s: s["kind"] < len(secret_parts.STRONG))
-    counts = [F.size(F.filter("spans", lambda s, n=n: s["kind"] == n)).cast("long").alias(f"n_{kind}")
+    counts = [F.size(F.filter("spans", _is_kind(n))).cast("long").alias(f"n_{kind}")
               for n, (kind, *_) in enumerate(secret_parts.STRONG)]
     return found.select("doc_id", *counts, F.sha2(span_text(strong), 256).alias("base_sha256"),
                         span_text(F.col("spans")).alias("spans"))

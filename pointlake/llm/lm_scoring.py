@@ -26,7 +26,7 @@ from pointlake.llm import blocks, tokens
 
 END = np.uint64(1)
 DISCOUNT = 0.75
-BACKOFF = 20.0
+BACKOFF = 500.0
 
 
 class Stream:
