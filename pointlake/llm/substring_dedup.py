@@ -34,6 +34,7 @@ from pointlake.llm import blocks, tokens
 
 GRAM = 32
 PIECE = 1 << 20  # positions handled at once; a seed's place within them takes 24 bits
+SHARDS = 6  # shards of suffix tuples per block of documents; a tuple takes over 200 bytes
 CODES = tokens.mix(np.arange(1, 257, dtype=np.uint64))
 
 SPANS = "block int, part int, tuples binary"
@@ -243,7 +244,7 @@ def remove_repeated_strings(docs: DataFrame, key: str = "doc_id", text: str = "t
     rows, parts = blocks.in_blocks(docs, key, text, block_bytes)
     shared = (rows.groupBy("block").applyInArrow(_ask(parts, length), "part int, block int, grams binary, counts binary")
               .groupBy("part").applyInArrow(_answer, "block int, part int, repeated binary, count int"))
-    tuples = rows.groupBy("block").cogroup(shared.groupBy("block")).applyInArrow(_sample(parts, length), SPANS)
+    tuples = rows.groupBy("block").cogroup(shared.groupBy("block")).applyInArrow(_sample(parts * SHARDS, length), SPANS)
     runs = tuples.groupBy("part").applyInArrow(_induce(length), "block int, runs binary")
     kind = docs.schema[key].dataType.simpleString()
     return rows.groupBy("block").cogroup(runs.groupBy("block")).applyInArrow(
