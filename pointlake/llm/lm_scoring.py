@@ -115,7 +115,7 @@ def _walk(backoff: float):
 
 
 def score_texts(docs: DataFrame, learn: Column, key: str = "doc_id", text: str = "text",
-                backoff: float = BACKOFF, block_bytes: int = 16 << 20) -> DataFrame:
+                backoff: float = BACKOFF, block_bytes: int = 8 << 20) -> DataFrame:
     """Score every row of ``docs`` by a model learned from the rows where ``learn`` is true.
 
     Returns the key, ``learn``, tokens, known (tokens seen in training), learned_tokens (N),

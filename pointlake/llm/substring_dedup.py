@@ -34,7 +34,7 @@ from pointlake.llm import blocks, tokens
 
 GRAM = 32
 PIECE = 1 << 20  # positions handled at once; a seed's place within them takes 24 bits
-SHARDS = 6  # shards of suffix tuples per block of documents; a tuple takes over 200 bytes
+SHARDS = 3  # shards of suffix tuples per block of documents; a tuple takes over 200 bytes
 CODES = tokens.mix(np.arange(1, 257, dtype=np.uint64))
 
 SPANS = "block int, part int, tuples binary"
@@ -236,7 +236,7 @@ def _remove(docs: pa.Table, answers: pa.Table) -> pa.Table:
 
 
 def remove_repeated_strings(docs: DataFrame, key: str = "doc_id", text: str = "text", length: int = 100,
-                            block_bytes: int = 16 << 20) -> DataFrame:
+                            block_bytes: int = 8 << 20) -> DataFrame:
     """One row per document: the key, ``kept`` (the bytes left) and ``removed`` (spans of bytes cut).
 
     ``key`` is a whole number; a null key comes first. ``length`` is from 33 to 255.
