@@ -64,7 +64,8 @@ def seeds(data: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
         begins = np.flatnonzero(np.diff(least, prepend=~least[:1]))
         at = (least[begins] & np.uint64(0xFFFFFF)).astype(np.int64)
         lasts = np.append(begins[1:], len(least)) - 1
-        found.append((grams[at], at + low, begins + low, lasts + low))
+        # the smallest of many hashes are all small: spread them over the whole range again
+        found.append((tokens.mix(grams[at]), at + low, begins + low, lasts + low))
     if not found:
         return np.zeros(0, np.uint64), *(np.zeros(0, np.int64),) * 3
     return tuple(np.concatenate(part) for part in zip(*found))
