@@ -2,8 +2,9 @@
 
 One model is learned from toxic texts and one from ordinary ones. As Kneser-Ney smoothing asks, a
 word weighs by the number of different words it follows, so a text copied a thousand times counts
-once. Every count is discounted, and the discounted mass goes to the counts of both classes
-together: a word too rare to tell the classes apart is equally likely in both.
+once. Every count is discounted, in proportion to the number of examples, and the discounted mass
+goes to the counts of both classes together: a word too rare to tell the classes apart is equally
+likely in both.
 
 A text is judged by its most toxic expression: the highest difference of the two log-likelihoods
 per word, over runs of one and of four words. Because it is a mean over a fixed length, one insult
@@ -27,7 +28,8 @@ from pyspark.sql import functions as F
 from pointlake.llm import tokens
 
 RUNS = (1, 4)
-DISCOUNT = 2.0
+DISCOUNT = 0.002  # contexts per example that a word must exceed to tell the classes apart
+LEAST_DISCOUNT = 2.0
 
 
 def _contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -51,14 +53,14 @@ def _contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 class WordEvidence:
     """How much likelier each word is in toxic text: log P(word | toxic) - log P(word | ordinary)."""
 
-    def __init__(self, words: np.ndarray, counts: np.ndarray, times: np.ndarray):
+    def __init__(self, words: np.ndarray, counts: np.ndarray, times: np.ndarray, discount: float):
         """``words``: hashes, 0 for a summary row; ``counts``: (rows, [ordinary, toxic]) numbers of
-        contexts; ``times``: how many words a row stands for."""
+        contexts; ``times``: how many words a row stands for; ``discount``: taken off each count."""
         total = np.maximum((counts * times[:, None]).sum(0), 1)
-        discounted = (np.minimum(counts, DISCOUNT) * times[:, None]).sum(0)
+        discounted = (np.minimum(counts, discount) * times[:, None]).sum(0)
         shared = counts.sum(1) / total.sum()
-        likely = (np.maximum(counts - DISCOUNT, 0) + discounted * shared[:, None]) / total
-        kept = (counts.max(1) > DISCOUNT) & (words != 0)
+        likely = (np.maximum(counts - discount, 0) + discounted * shared[:, None]) / total
+        kept = (counts.max(1) > discount) & (words != 0)
         order = np.argsort(words[kept])
         rare = np.log(np.maximum(discounted, 1e-9) / total)
         with np.errstate(divide="ignore"):
@@ -113,14 +115,22 @@ def _curve(peaks: np.ndarray, weights: np.ndarray) -> np.ndarray:
 
 
 def _logistic(peaks: np.ndarray, toxic: np.ndarray) -> np.ndarray:
-    """Weights of a lightly penalised logistic curve, by Newton steps."""
+    """Weights of a lightly penalised logistic curve, by Newton steps that never raise the loss."""
     x = np.column_stack((np.ones(len(peaks)), peaks))
-    weights, penalty = np.zeros(x.shape[1]), np.diag([1e-6, *[0.05] * peaks.shape[1]])
-    for _ in range(40):
-        p = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
-        slope = x.T @ (toxic - p) - penalty @ weights
-        step = np.linalg.solve((x * (p * (1 - p) + 1e-9)[:, None]).T @ x + penalty, slope)
-        weights += np.clip(step, -5, 5)
+    weights, penalty = np.zeros(x.shape[1]), np.array([1e-6, *[0.05] * peaks.shape[1]])
+
+    def loss(w: np.ndarray) -> float:
+        return np.logaddexp(0, np.where(toxic == 1, -1, 1) * (x @ w)).sum() + (penalty * w**2).sum() / 2
+
+    for _ in range(60):
+        p = 1 / (1 + np.exp(-np.clip(x @ weights, -500, 500)))
+        slope = x.T @ (toxic - p) - penalty * weights
+        step = np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + np.diag(penalty), slope)
+        while np.abs(step).max() > 1e-9 and loss(weights + step) > loss(weights):
+            step /= 2
+        weights += step
+        if np.abs(step).max() <= 1e-6:
+            break
     return weights
 
 
@@ -147,14 +157,15 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text:
     contexts = sample.mapInArrow(_contexts, "word long, previous long, part int").distinct()
     per_word = contexts.groupBy("word").agg(*(F.count_if(F.col("part") == p).alias(f"n{p}") for p in range(4)))
     counts = [f"n{p}" for p in range(4)]
-    telling = F.greatest(*counts) > int(DISCOUNT) // 2
+    discount = DISCOUNT * min(max_texts, *sizes.values())
+    telling = F.greatest(*counts) > max(LEAST_DISCOUNT, discount) / 2
     table = (per_word.select(F.when(telling, F.col("word")).otherwise(F.lit(0)).alias("word"), *counts)
              .groupBy("word", *counts).count().toArrow())
     words = table["word"].to_numpy().view(np.uint64)
     by_part = np.column_stack([table[c].to_numpy() for c in counts]).astype(float)
     times = table["count"].to_numpy().astype(float)
-    halves = [WordEvidence(words, by_part[:, 2 * h:2 * h + 2], times) for h in (0, 1)]
-    evidence = WordEvidence(words, by_part[:, :2] + by_part[:, 2:], times)
+    halves = [WordEvidence(words, by_part[:, 2 * h:2 * h + 2], times, max(LEAST_DISCOUNT, discount / 2)) for h in (0, 1)]
+    evidence = WordEvidence(words, by_part[:, :2] + by_part[:, 2:], times, max(LEAST_DISCOUNT, discount))
 
     unseen = sample.sparkSession.sparkContext.broadcast(halves)
 
