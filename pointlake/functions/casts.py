@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pointlake.functions.common import strip_ws
 
 # Decimal text: optional sign, digits, optional fraction, optional exponent.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]*)?([eE][+-]?[0-9]+)?$"
 # Infinity text, any case, optional sign.
 INFINITY_PATTERN = r"(?i)^[+-]?(inf|infinity)$"
 # Not-a-number text, any case.

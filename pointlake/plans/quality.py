@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pointlake.functions.geometry import xyz_element
@@ -145,12 +145,14 @@ LIMIT 20
 def sample_points(spark: SparkSession, data_dir: str, fraction: float = 0.1, seed: int = 7) -> DataFrame:
     """A repeatable Bernoulli sample of about ``fraction`` of all points.
 
-    Each stored row is told apart by its file and row index, so copies of a row are
-    sampled independently and the choice does not depend on partitioning.
+    A row is told apart by its values, and copies of a row by their number, so copies are
+    sampled independently and the choice depends neither on partitioning nor on files.
     """
     pts = _points(spark, data_dir)
-    key = [F.col("_metadata.file_path"), F.col("_metadata.row_index")]
-    return PR.sample_rows(pts, fraction, seed, key=key)
+    values = F.xxhash64(*pts.columns)
+    numbered = pts.withColumn("__values", values).withColumn(
+        "__copy", F.row_number().over(Window.partitionBy("__values").orderBy("__values")))
+    return PR.sample_rows(numbered, fraction, seed, key=[F.col("__values"), F.col("__copy")]).select(*pts.columns)
 
 
 def load_points_view(spark: SparkSession, data_dir: str, view: str = "points") -> DataFrame:
@@ -428,7 +430,8 @@ def late_points(spark: SparkSession, data_dir: str, gap_seconds: float = LATE_GA
     The latest time per tile is a partial aggregate joined back on the tile; a crowded tile
     is split by adaptive execution in that join.
     """
-    pts = _points(spark, data_dir).select("tile_file", "GpsTime")
+    timed = F.when(~F.isnan("GpsTime"), F.col("GpsTime")).alias("GpsTime")  # NaN is no time
+    pts = _points(spark, data_dir).select("tile_file", timed)
     latest = pts.groupBy(F.col("tile_file").alias("__t")).agg(F.max("GpsTime").alias("__latest"))
     j = pts.join(latest, F.col("tile_file") == F.col("__t"), "left")
     late = F.col("GpsTime") < F.col("__latest") - F.lit(float(gap_seconds))
@@ -439,9 +442,10 @@ def late_points(spark: SparkSession, data_dir: str, gap_seconds: float = LATE_GA
 
 
 LATE_POINTS_SQL = """
-WITH m AS (SELECT tile_file, max(GpsTime) AS latest FROM points GROUP BY tile_file)
+WITH p AS (SELECT tile_file, CASE WHEN NOT isnan(GpsTime) THEN GpsTime END AS GpsTime FROM points),
+m AS (SELECT tile_file, max(GpsTime) AS latest FROM p GROUP BY tile_file)
 SELECT p.tile_file, count(*) AS points, count(p.GpsTime) AS timed_points,
        count(*) FILTER (WHERE p.GpsTime < m.latest - 86400.0) AS late_points,
        min(p.GpsTime) AS earliest_gps_time, max(p.GpsTime) AS latest_gps_time
-FROM points p JOIN m ON p.tile_file = m.tile_file GROUP BY p.tile_file
+FROM p JOIN m ON p.tile_file = m.tile_file GROUP BY p.tile_file
 """

@@ -53,7 +53,7 @@ point_features AS (
 def legacy_cast(col: str) -> str:
     t = f"regexp_replace({col}, '^\\s+|\\s+$', '', 'g')"
     return (
-        f"CASE WHEN regexp_full_match({t}, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?') "
+        f"CASE WHEN regexp_full_match({t}, '[+-]?[0-9]+(\\.[0-9]*)?([eE][+-]?[0-9]+)?') "
         f"OR regexp_full_match(lower({t}), '[+-]?(inf|infinity)') OR lower({t}) = 'nan' "
         f"THEN TRY_CAST({t} AS DOUBLE) END"
     )
