@@ -8,7 +8,7 @@ again, until it holds a single place. Because thresholds grow with the budget, a
 keeps all that a smaller one takes.
 
 The result depends on the rows alone, so reruns agree. Rows that repeat key and text share a place
-and are taken together. A null text has size 0 and a null source is a source of its own.
+and are taken together, as are the few others of one source that share a place by chance. A null text has size 0 and a null source is a source of its own.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from pointlake.session import broadcast_if_small, cut_lineage
 
 WORD = r"[^\x20\x09-\x0D]+"
 RANGE_BITS = 12
-PLACE_BITS = 60
+PLACE_BITS = 36
 
 
 def word_size(text: Column) -> Column:
