@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from pointlake.functions import returns as R
 from pointlake.functions import spectral as S
+from pointlake.functions.common import finite_or_null
 from pointlake.functions.geometry import cell_index, cell_pair, xyz_element
 from pointlake.sources.tiles import split_of
 
@@ -36,6 +37,8 @@ FEATURE_COLUMNS = [
     "roughness", "return_ratio", "is_single_return", "is_last_return", "ndvi",
     "green_red_ratio", "ndwi",
 ]
+# The features that depend on a point's neighbours.
+TERRAIN_COLUMNS = ["height_above_ground", "local_density", "local_z_std", "local_z_range", "roughness"]
 
 
 def with_split(df: DataFrame, path_col: str = "tile_file") -> DataFrame:
@@ -61,13 +64,15 @@ def _valid_z(z: Column) -> Column:
 
 
 def cell_statistics(df: DataFrame, keys: list[str], ground_size: float = GROUND_CELL_SIZE,
-                    local_size: float = LOCAL_CELL_SIZE) -> DataFrame:
+                    local_size: float = LOCAL_CELL_SIZE, within: list[str] | None = None,
+                    totals: dict[str, Column] | None = None) -> DataFrame:
     """Terrain statistics for every (keys, ground cell, local cell) combination present.
 
     Returns the keys and the four cell parts (prefixed ``__s``) plus the height reference and
     local statistics: ``ground_z`` (least non-NaN z of the ground cell), ``local_density``,
     ``local_z_std``, ``local_z_range``, and ``__rows``, the points of the combination.
-    Input needs ``keys`` and x, y, z.
+    Input needs ``keys`` and x, y, z. ``within`` divides each combination further by other
+    columns, and ``totals`` names more aggregates to compute per row of the result.
 
     Each point is aggregated once, into its combination of ground and local cell (count,
     mean, sum of squared deviations, extremes), with map-side partial aggregation. The
@@ -77,11 +82,12 @@ def cell_statistics(df: DataFrame, keys: list[str], ground_size: float = GROUND_
     """
     gx, gy = cell_pair(F.col("x"), F.col("y"), ground_size)
     lx, ly = cell_pair(F.col("x"), F.col("y"), local_size)
-    cells = df.select(*keys, gx.alias("__gx"), gy.alias("__gy"), lx.alias("__lx"), ly.alias("__ly"),
-                      F.col("z").cast("double").alias("__z"))
+    cells = df.withColumns({"__gx": gx, "__gy": gy, "__lx": lx, "__ly": ly, "__z": F.col("z").cast("double")})
+    within, totals = list(within or []), dict(totals or {})
     z = F.col("__z")
     both = [*keys, "__gx", "__gy", "__lx", "__ly"]
-    combos = cells.groupBy(*both).agg(
+    combos = cells.groupBy(*both, *within).agg(
+        *[total.alias(name) for name, total in totals.items()],
         F.count(F.lit(1)).alias("__rows"),
         F.count(z).alias("__nz"),
         F.avg(z).alias("__mean"),
@@ -97,7 +103,7 @@ def cell_statistics(df: DataFrame, keys: list[str], ground_size: float = GROUND_
     weighted = F.when(nz > 0, nz * F.col("__mean")).otherwise(F.lit(0.0))
     local_nz = F.sum(nz).over(w_local)
     rolled = combos.select(
-        *both, "__rows", "__nz", "__mean", "__m2",
+        *both, *within, *totals, "__rows", "__nz", "__mean", "__m2",
         F.min("__gmin").over(w_ground).alias("ground_z"),
         F.sum("__rows").over(w_local).alias("local_density"),
         local_nz.alias("__lnz"),
@@ -117,7 +123,34 @@ def cell_statistics(df: DataFrame, keys: list[str], ground_size: float = GROUND_
     )
     z_range = F.when(has_nan, nan).otherwise(F.col("__lmax") - F.col("__lmin"))
     return rolled.select(*[F.col(c).alias("__s" + c) for c in both], "ground_z", "local_density",
-                         std.alias("local_z_std"), z_range.alias("local_z_range"), "__rows")
+                         std.alias("local_z_std"), z_range.alias("local_z_range"), "__rows", *within, *totals)
+
+
+def mean_features(df: DataFrame, by: list[str], columns: list[str] = FEATURE_COLUMNS) -> DataFrame:
+    """Points and the mean of every feature per group, null and NaN values skipped.
+
+    ``df`` needs split, x, y, z, the ``by`` columns and all ``columns`` but the terrain
+    features. Those are the same for all points of a cell (height apart, which is z less the
+    cell's ground), so sums per cell and group are enough: points are read and aggregated
+    once and never joined.
+    """
+    values = {c: finite_or_null(F.col(c)) for c in columns if c not in TERRAIN_COLUMNS}
+    values["height_above_ground"] = finite_or_null(F.col("z"))
+    totals = {f"__sum_{c}": F.sum(v) for c, v in values.items()} | {f"__n_{c}": F.count(v) for c, v in values.items()}
+    cells = cell_statistics(df, ["split"], within=[c for c in by if c != "split"], totals=totals)
+    cells = roughness(cells.withColumnRenamed("__ssplit", "split"))
+
+    def mean(c: str) -> Column:
+        if c in values:
+            total, count = F.col(f"__sum_{c}"), F.col(f"__n_{c}")
+            if c == "height_above_ground":
+                total = total - count * F.col("ground_z")
+        else:
+            value = finite_or_null(F.col(c))
+            total, count = value * F.col("__rows"), F.when(value.isNotNull(), F.col("__rows"))
+        return F.try_divide(F.sum(total), F.sum(count).cast("double")).alias(f"mean_{c}")
+
+    return cells.groupBy(*by).agg(F.sum("__rows").alias("points"), *map(mean, columns))
 
 
 # Most salted parts a crowded cell combination is split into.

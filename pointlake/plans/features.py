@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pointlake.functions.common import finite_or_null
 from pointlake.functions.spectral import ndvi
 from pointlake.operators import features as FE
+from pointlake.operators.model import valid_features
 from pointlake.plans.sql_parts import POINT_FEATURES_CTE
+from pointlake.session import scratch_path
 from pointlake.sources.tables import read_table
+from pointlake.sources.tiles import CLASSIFIER_COLUMNS
 
 
 def _points(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,13 +119,9 @@ POINT_FEATURES_SQL = "WITH " + POINT_FEATURES_CTE + "SELECT * FROM point_feature
 def class_height_greenness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Points, mean height above ground and mean NDVI per land-cover class."""
     pts = _points(spark, data_dir).select("tile_file", "xyz", "Classification", "Red", "Infrared")
-    df = FE.split_xyz(FE.with_split(pts))
-    df = FE.height_above_ground(df).withColumn("ndvi", ndvi(F.col("Red"), F.col("Infrared")))
-    return df.groupBy("Classification").agg(
-        F.count(F.lit(1)).alias("points"),
-        F.avg(finite_or_null(F.col("height_above_ground"))).alias("mean_height"),
-        F.avg(finite_or_null(F.col("ndvi"))).alias("mean_ndvi"),
-    )
+    df = FE.split_xyz(FE.with_split(pts)).withColumn("ndvi", ndvi(F.col("Red"), F.col("Infrared")))
+    return FE.mean_features(df, ["Classification"], ["height_above_ground", "ndvi"]).withColumnRenamed(
+        "mean_height_above_ground", "mean_height")
 
 
 CLASS_HEIGHT_GREENNESS_SQL = "WITH " + POINT_FEATURES_CTE + """
@@ -133,9 +134,9 @@ FROM point_features GROUP BY Classification
 
 def class_feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean of every feature per (split, class), NaN and null values skipped."""
-    pf = FE.point_features(_points(spark, data_dir))
-    means = [F.avg(finite_or_null(F.col(c))).alias(f"mean_{c}") for c in FE.FEATURE_COLUMNS]
-    return pf.groupBy("split", "Classification").agg(F.count(F.lit(1)).alias("points"), *means)
+    df = FE.split_xyz(FE.with_split(_points(spark, data_dir).select("tile_file", *CLASSIFIER_COLUMNS)))
+    df = FE.vegetation_index(FE.water_index(FE.return_features(df)))
+    return FE.mean_features(df, ["split", "Classification"])
 
 
 CLASS_FEATURE_PROFILE_SQL = "WITH " + POINT_FEATURES_CTE + """
@@ -145,6 +146,68 @@ SELECT split, Classification, count(*) AS points,
 ) + "\nFROM point_features GROUP BY split, Classification\n"
 
 
+def feature_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pearson correlation of every two features over points with a complete feature vector.
+
+    Null when a feature is constant. All pairs come from one aggregate over the features.
+    """
+    pf = FE.point_features(_points(spark, data_dir)).where(valid_features())
+    values = pf.select(*[F.col(c).cast("double").alias(c) for c in FE.FEATURE_COLUMNS])
+    pairs = list(combinations(FE.FEATURE_COLUMNS, 2))
+    spreads = [(F.min(c) < F.max(c)).alias(f"varies_{c}") for c in FE.FEATURE_COLUMNS]
+    one = values.agg(F.count(F.lit(1)).alias("points"), *spreads, *[F.corr(a, b).alias(f"{a}|{b}") for a, b in pairs])
+    rows = F.array(*[F.struct(
+        F.lit(a).alias("feature_a"), F.lit(b).alias("feature_b"), "points",
+        F.when(F.col(f"varies_{a}") & F.col(f"varies_{b}"), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), f"`{a}|{b}`")))
+        .alias("correlation")) for a, b in pairs])
+    return one.select(F.inline(rows))
+
+
+FEATURE_CORRELATION_SQL = "WITH " + POINT_FEATURES_CTE + ", v AS (SELECT * FROM point_features WHERE " + " AND ".join(
+    f"{c} IS NOT NULL AND NOT isnan({c}::DOUBLE)" for c in FE.FEATURE_COLUMNS) + ")" + " UNION ALL ".join(
+    f"SELECT '{a}' AS feature_a, '{b}' AS feature_b, count(*) AS points, "
+    f"CASE WHEN min({a}) < max({a}) AND min({b}) < max({b}) THEN corr({a}::DOUBLE, {b}::DOUBLE) END AS correlation FROM v"
+    for a, b in combinations(FE.FEATURE_COLUMNS, 2))
+
+
+def land_cover_map(spark: SparkSession, data_dir: str, size: float = 5.0, out_dir: str | None = None) -> DataFrame:
+    """Ground map: prevailing land cover, ground level and surface height of every cell.
+
+    Points without a full position are left out. The map is saved as Parquet in ``out_dir``
+    (default: a fresh folder below the checkpoint root) and read from there. Points are first
+    counted per cell and class, so a crowded cell costs one row per class.
+    """
+    df = FE.split_xyz(FE.with_split(_points(spark, data_dir).select("tile_file", "xyz", "Classification")))
+    df = FE.grid_cells(df.dropna(subset=["x", "y", "z"]), size)
+    code, n = F.col("Classification"), F.col("n")
+    classes = df.groupBy("split", "cell_x", "cell_y", "Classification").agg(
+        F.count(F.lit(1)).alias("n"), F.min("z").alias("low"), F.max("z").alias("high"))
+    labelled = F.when(code.isNotNull(), n)
+    cells = classes.groupBy("split", "cell_x", "cell_y").agg(
+        F.sum("n").alias("points"), F.min("low").alias("ground_z"), (F.max("high") - F.min("low")).alias("surface_height"),
+        F.max_by(code, F.when(code.isNotNull(), F.struct(n, -code.cast("int")))).alias("Classification"),
+        (F.max(labelled) / F.sum(labelled)).alias("class_share"))
+    out_dir = out_dir or scratch_path(spark, "land-cover-map")
+    cells.write.parquet(out_dir)
+    return spark.read.parquet(out_dir)
+
+
+LAND_COVER_MAP_SQL = """
+WITH p AS (SELECT split_part(tile_file, '/', 1) AS split, xyz[1] AS x, xyz[2] AS y, xyz[3] AS z, Classification FROM points),
+c AS (SELECT split, CASE WHEN NOT isinf(x) THEN trunc(x / 5.0)::BIGINT END AS cell_x,
+        CASE WHEN NOT isinf(y) THEN trunc(y / 5.0)::BIGINT END AS cell_y, z, Classification
+      FROM p WHERE NOT isnan(x) AND NOT isnan(y) AND NOT isnan(z)),
+k AS (SELECT split, cell_x, cell_y, Classification, count(*) AS n FROM c WHERE Classification IS NOT NULL
+      GROUP BY split, cell_x, cell_y, Classification),
+n AS (SELECT *, row_number() OVER (PARTITION BY split, cell_x, cell_y ORDER BY n DESC, Classification) AS place FROM k)
+SELECT c.split, c.cell_x, c.cell_y, count(*) AS points, min(z) AS ground_z, max(z) - min(z) AS surface_height,
+  any_value(n.Classification) AS Classification, any_value(n.n)::DOUBLE / count(c.Classification) AS class_share
+FROM c LEFT JOIN n ON n.place = 1 AND c.split IS NOT DISTINCT FROM n.split
+  AND c.cell_x IS NOT DISTINCT FROM n.cell_x AND c.cell_y IS NOT DISTINCT FROM n.cell_y
+GROUP BY c.split, c.cell_x, c.cell_y
+"""
+
+
 def approx_height_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10_000) -> DataFrame:
     """Approximate quartiles of height above ground per class.
 

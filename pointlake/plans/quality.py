@@ -4,17 +4,19 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from pointlake.functions.casts import text_to_double
 from pointlake.functions.geometry import xyz_element
 from pointlake.operators import prepare as PR
 from pointlake.operators import quality as Q
 from pointlake.operators.features import with_split
 from pointlake.plans.sql_parts import legacy_cast
-from pointlake.session import attach_scalars
+from pointlake.session import attach_scalars, scratch_path
 from pointlake.sources.tables import read_table, register_view
-from pointlake.sources.tiles import LEGACY_COLUMNS, TRAIN_WORD_PATTERN, base_name
+from pointlake.sources.tiles import LEGACY_COLUMNS, TRAIN_WORD_PATTERN, TYPED_TILE_SCHEMA, base_name
 
 log = logging.getLogger(__name__)
 
@@ -186,6 +188,53 @@ CAST_LEGACY_COLUMNS_SQL = "SELECT tile_file, " + ", ".join(
     f"{legacy_cast(c)} AS {c}" for c in LEGACY_COLUMNS) + " FROM legacy_points"
 
 
+def convert_legacy_tiles(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Legacy text tiles in the columns and types of typed tiles.
+
+    Whole-number columns take only whole numbers that fit; other values become null. The rows
+    are also written to ``out_dir`` (default: a fresh folder below the checkpoint root): one
+    file per tile in ``tiles``, and in ``report`` the number of texts per column that became
+    null, counted while writing.
+    """
+    text = {c: F.col(f"text.{c}") for c in LEGACY_COLUMNS}
+    number = {c: text_to_double(v) for c, v in text.items()}
+
+    def typed(field: T.StructField) -> Column:
+        if field.name == "xyz":
+            return F.array(number["x"], number["y"], number["z"])
+        value = number[field.name.lower()]
+        if field.dataType == T.ShortType():
+            value = F.when((value == F.rint(value)) & value.between(-32768, 32767), value)
+        return value.cast(field.dataType)
+
+    path = F.regexp_replace("tile_file", "^legacy/", "").alias("tile_file")
+    rows = _legacy(spark, data_dir).select(path, F.struct(*LEGACY_COLUMNS).alias("text"))
+    rows = rows.select("tile_file", "text", *[typed(f).alias(f.name) for f in TYPED_TILE_SCHEMA])
+    names = [f.name for f in TYPED_TILE_SCHEMA if f.name != "xyz"]
+    lost = Observation()
+    out_dir = out_dir or scratch_path(spark, "typed-tiles")
+    watched = rows.observe(lost, *[
+        F.count_if(text[c.lower()].isNotNull() & F.col(c).isNull()).alias(c) for c in names])
+    watched.drop("text").repartition("tile_file").write.partitionBy("tile_file").parquet(f"{out_dir}/tiles")
+    report = [(c, lost.get[c]) for c in names]
+    spark.createDataFrame(report, "column string, texts_lost long").coalesce(1).write.parquet(f"{out_dir}/report")
+    return rows.drop("text")
+
+
+def _typed_sql(name: str, kind: str) -> str:
+    value = legacy_cast(name.lower())
+    if kind != "SMALLINT":
+        return f"({value})::{kind} AS {name}"
+    return f"CASE WHEN {value} = trunc({value}) AND {value} BETWEEN -32768 AND 32767 THEN ({value})::SMALLINT END AS {name}"
+
+
+CONVERT_LEGACY_TILES_SQL = (
+    "SELECT regexp_replace(tile_file, '^legacy/', '') AS tile_file, ["
+    + ", ".join(legacy_cast(c) for c in "xyz") + "] AS xyz, "
+    + ", ".join(_typed_sql(f.name, {"short": "SMALLINT"}.get(f.dataType.typeName(), f.dataType.typeName()))
+                for f in TYPED_TILE_SCHEMA if f.name != "xyz") + " FROM legacy_points")
+
+
 def drop_null_rows_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cast legacy rows that hold no null and no NaN in any column."""
     return PR.drop_null_rows(cast_legacy_columns(spark, data_dir))

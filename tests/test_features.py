@@ -16,6 +16,8 @@ CASES = [
     (P.point_features_job, P.POINT_FEATURES_SQL),
     (P.class_height_greenness, P.CLASS_HEIGHT_GREENNESS_SQL),
     (P.class_feature_profile, P.CLASS_FEATURE_PROFILE_SQL),
+    (P.feature_correlation, P.FEATURE_CORRELATION_SQL),
+    (P.land_cover_map, P.LAND_COVER_MAP_SQL),
     (P.tile_summary, P.TILE_SUMMARY_SQL),
 ]
 

@@ -44,6 +44,12 @@ def test_profile_reads_only_needed_columns(spark, sf001):
     assert "GpsTime" not in plan
 
 
+@pytest.mark.parametrize("job", [features.class_height_greenness, features.class_feature_profile])
+def test_class_profiles_read_points_once_and_join_nothing(spark, sf001, job):
+    plan = _plan(job(spark, sf001))
+    assert plan.count("FileScan parquet") == 1 and "Join" not in plan, plan
+
+
 def test_stop_words_are_broadcast(spark, sf001):
     plan = _plan(text.remove_stop_words_job(spark, sf001))
     assert "BroadcastHashJoin" in plan and "LeftAnti" in plan, plan

@@ -20,6 +20,7 @@ CASES = [
     (P.cast_legacy_columns, P.CAST_LEGACY_COLUMNS_SQL),
     (P.drop_null_rows_job, P.DROP_NULL_ROWS_SQL),
     (P.single_file_null_report, P.SINGLE_FILE_NULL_REPORT_SQL),
+    (P.convert_legacy_tiles, P.CONVERT_LEGACY_TILES_SQL),
     (P.tile_null_audit, P.TILE_NULL_AUDIT_SQL),
     (P.legacy_tile_profile, P.LEGACY_TILE_PROFILE_SQL),
     (P.tile_anomalies, P.TILE_ANOMALIES_SQL),
