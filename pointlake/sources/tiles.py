@@ -118,6 +118,29 @@ def scan_parquet_dir(spark: SparkSession, folder: str, schema: T.StructType | No
     return reader.parquet(folder).withColumn("tile_file", tile_path_of(F.col("_metadata.file_path")))
 
 
+def path_below(root: str, path: Column) -> Column:
+    """``path`` without its root folder; scheme and host may be spelled differently in both."""
+    host = r"^([A-Za-z][A-Za-z0-9+.-]*:)?(//[^/]*)?"
+    folder = re.sub("/+", "/", re.sub(host, "", root)).rstrip("/")
+    return F.regexp_replace(path, host + re.escape(folder) + "/+", "")
+
+
+def scan_tile_tree(spark: SparkSession, root: str, schema: T.StructType = TYPED_TILE_SCHEMA,
+                   skip_damaged: bool = False) -> DataFrame:
+    """Read every tile below ``root``, an absolute path, at any depth as one table.
+
+    ``tile_file`` is each file's path below the root, spelled as in storage. A damaged file is an
+    error unless ``skip_damaged`` is set; then the rows read before the damage remain.
+    """
+    tiles = (
+        spark.read.schema(schema).option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet")
+        .option("ignoreCorruptFiles", str(skip_damaged).lower()).parquet(root)
+    )
+    # Spark gives the path URL-encoded, but for '+', which decoding would turn into a space.
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    return tiles.select(path_below(root, path).alias("tile_file"), *schema.names)
+
+
 def list_files(spark: SparkSession, root: str, pattern: str = TRAIN_WORD_PATTERN) -> DataFrame:
     """Recursive storage listing of ``root`` keeping base names that match ``pattern``.
 

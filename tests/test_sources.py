@@ -111,3 +111,48 @@ def test_point_columns_are_pruned_at_the_scan(spark, sf001):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "GpsTime" not in plan and "ScanAngleRank" not in plan
     assert df.columns[0] == "tile_file" and len(df.columns) == 10
+
+
+@pytest.fixture
+def odd_root(spark, tmp_path):
+    """Made-up storage: one good tile, one without rows, one that breaks off halfway, one that is no Parquet file."""
+    root = tmp_path / "a b+c%20é"
+    rows = [([1.0, 2.0, float(i)], i % 1000) for i in range(20_000)] + [(None, 1)]
+    schema = "xyz array<double>, Intensity smallint"
+    tiles = {"train/x y+%2Fü.parquet": rows, "val/none.parquet": [], "val/broken.parquet": rows}
+    for i, (name, content) in enumerate(tiles.items()):
+        df = spark.createDataFrame(content, schema).select(*[
+            F.col(f.name) if f.name in ("xyz", "Intensity") else F.lit(7).cast(f.dataType).alias(f.name)
+            for f in TL.TYPED_TILE_SCHEMA])
+        df.coalesce(1).write.parquet(str(tmp_path / f"stage{i}"))
+        part, = (tmp_path / f"stage{i}").glob("part-*")
+        (root / name).parent.mkdir(parents=True, exist_ok=True)
+        data = bytearray(part.read_bytes())
+        if "broken" in name:
+            data[200:5000] = b"\xff" * 4800
+        (root / name).write_bytes(data)
+    (root / "val/text.parquet").write_bytes(b"no Parquet")
+    return str(root)
+
+
+def test_tile_tree_spells_paths_as_stored(spark, odd_root):
+    os.remove(os.path.join(odd_root, "val/broken.parquet"))
+    os.remove(os.path.join(odd_root, "val/text.parquet"))
+    for root in (odd_root, f"file://{odd_root}/"):
+        got = TL.scan_tile_tree(spark, root)
+        assert got.columns == ["tile_file", *TL.TYPED_TILE_SCHEMA.names]
+        assert [tuple(r) for r in got.groupBy("tile_file").count().collect()] == [("train/x y+%2Fü.parquet", 20_001)]
+
+
+def test_audit_carries_on_past_damaged_files(spark, odd_root):
+    from pointlake.plans.storage import audit_folder
+
+    with pytest.raises(Exception):
+        TL.scan_tile_tree(spark, odd_root).count()
+    got = {r["tile_file"]: tuple(r)[1:] for r in audit_folder(spark, odd_root).collect()}
+    assert got == {
+        "train/x y+%2Fü.parquet": ("read", 20_001, ["xyz"], True),
+        "val/none.parquet": ("empty", 0, [], False),
+        "val/broken.parquet": ("unreadable", None, None, None),
+        "val/text.parquet": ("unreadable", None, None, None),
+    }
