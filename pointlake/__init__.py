@@ -12,4 +12,12 @@ Every operator is a plain function of DataFrames and column names; the caller ow
 SparkSession, and nothing here changes session settings.
 """
 
+import logging
+
+# Jobs report through this logger: on stderr, unless the application has set up logging itself.
+_reports = logging.StreamHandler()
+_reports.addFilter(lambda record: not logging.getLogger().handlers)
+logging.getLogger(__name__).addHandler(_reports)
+logging.getLogger(__name__).setLevel(logging.INFO)
+
 __version__ = "0.1.0"

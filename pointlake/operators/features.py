@@ -153,12 +153,6 @@ def mean_features(df: DataFrame, by: list[str], columns: list[str] = FEATURE_COL
     return cells.groupBy(*by).agg(F.sum("__rows").alias("points"), *map(mean, columns))
 
 
-# Most salted parts a crowded cell combination is split into.
-MAX_SALTS = 100_000
-# Most crowded combinations whose salt counts are broadcast to the points.
-MAX_HOT_CELLS = 1_000_000
-
-
 def add_terrain_features(df: DataFrame, keys: list[str] | None = None,
                          ground_size: float = GROUND_CELL_SIZE, local_size: float = LOCAL_CELL_SIZE,
                          hot_cell_rows: int | None = None) -> DataFrame:
@@ -171,9 +165,9 @@ def add_terrain_features(df: DataFrame, keys: list[str] | None = None,
     With ``hot_cell_rows`` the split is explicit: the cell table is materialised once in the
     checkpoint folder, every cell combination with more points than ``hot_cell_rows`` is
     split into ceil(points / hot_cell_rows) salted parts, its statistics row is copied once
-    per part, and each of its points picks a part by a hash of its values. The crowded
-    combinations (at most rows / ``hot_cell_rows`` of them) are counted before being
-    broadcast to the points.
+    per part, and each of its points picks a part by a hash of its values. There are
+    at most rows / ``hot_cell_rows`` crowded combinations; Spark broadcasts them to the points
+    if their size allows.
     """
     keys = list(keys or ["split"])
     stats = cell_statistics(df, keys, ground_size, local_size)
@@ -186,13 +180,12 @@ def add_terrain_features(df: DataFrame, keys: list[str] | None = None,
         from pointlake.session import cut_lineage
 
         stats = cut_lineage(stats)
-        salts = F.least(F.lit(MAX_SALTS), F.greatest(F.lit(1), F.ceil(F.col("__rows") / F.lit(hot_cell_rows))))
+        salts = F.greatest(F.lit(1), F.ceil(F.col("__rows") / F.lit(hot_cell_rows)))
         hot = stats.where(F.col("__rows") > hot_cell_rows).select(
             *[F.col("__s" + c).alias("__h" + c) for c in join_cols], salts.cast("long").alias("__salts"))
-        n_hot = hot.count()
-        if 0 < n_hot <= MAX_HOT_CELLS:
+        if not hot.isEmpty():
             hot_cond = [F.col(c).eqNullSafe(F.col("__h" + c)) for c in join_cols]
-            pts = pts.join(F.broadcast(hot), hot_cond, "left").drop(*["__h" + c for c in join_cols])
+            pts = pts.join(hot, hot_cond, "left").drop(*["__h" + c for c in join_cols])
             row_hash = F.xxhash64(*[F.col(c) for c in df.columns])
             pts = pts.withColumn("__salt", F.when(F.col("__salts").isNull(), F.lit(0)).otherwise(
                 F.pmod(row_hash, F.col("__salts")))).drop("__salts")

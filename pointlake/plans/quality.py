@@ -14,7 +14,7 @@ from pointlake.operators import prepare as PR
 from pointlake.operators import quality as Q
 from pointlake.operators.features import with_split
 from pointlake.plans.sql_parts import legacy_cast
-from pointlake.session import attach_scalars, scratch_path
+from pointlake.session import attach_scalars, cut_lineage, scratch_path
 from pointlake.sources.tables import read_table, register_view
 from pointlake.sources.tiles import LEGACY_COLUMNS, TRAIN_WORD_PATTERN, TYPED_TILE_SCHEMA, base_name
 
@@ -261,7 +261,7 @@ def tile_null_audit(spark: SparkSession, data_dir: str, pattern: str = TRAIN_WOR
     """Nulls per legacy training file and column after casting, in one pass over all files."""
     legacy = _legacy(spark, data_dir).where(base_name(F.col("tile_file")).rlike(pattern))
     report = Q.file_null_audit(PR.cast_to_double(legacy), LEGACY_COLUMNS)
-    audit = report.select("tile_file", "column", "null_count", "file_has_nulls")
+    audit = cut_lineage(report.select("tile_file", "column", "null_count", "file_has_nulls"))
     log.info("legacy training files with nulls: %s", files_with_nulls(audit).first()[0])
     return audit
 

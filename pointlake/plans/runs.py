@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pointlake.operators import runs as RN
 from pointlake.sources.tables import read_table
+from pointlake.sources.text import scan_csv_tagged, scan_logs
 
 
 def log_messages_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,6 +34,15 @@ def run_results_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return RN.run_results(read_table(spark, data_dir, "run_logs"), read_table(spark, data_dir, "stage_metrics"))
 
 
+def run_table_of_folder(spark: SparkSession, root: str) -> DataFrame:
+    """The run table of all logs and stage-metrics files below ``root``, this library's own runs included."""
+    metrics = scan_csv_tagged(spark, root).withColumnRenamed("csv_file", "metrics_file")
+    metrics = metrics.where(F.col("metrics_file").endswith("-stagemetrics.csv"))
+    values = [F.col(c).try_cast("long").alias(c) if c in metrics.columns else F.lit(None).cast("long").alias(c)
+              for c in RN.STAGE_METRICS]
+    return RN.run_results(scan_logs(spark, root), metrics.select("metrics_file", *values))
+
+
 def efficiency_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cluster efficiency per run."""
     return RN.efficiency_metrics(run_results_table(spark, data_dir))

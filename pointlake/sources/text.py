@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pointlake.operators.runs import union_runs
+from pointlake.sources.tiles import path_below, stored_path
+
 
 def scan_text(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """One row per line of the given text files or globs, with its source file."""
@@ -21,14 +24,43 @@ def write_word_counts(counts: DataFrame, path: str, replace: bool = False) -> No
     counts.select(line.alias("value")).write.mode("overwrite" if replace else "errorifexists").text(path)
 
 
+def _stored_name(path: Column) -> Column:
+    """A file's path, or for a part file that Spark wrote, the path of its folder."""
+    return F.regexp_replace(path, "/part-[^/]*$", "")
+
+
+def scan_logs(spark: SparkSession, root: str) -> DataFrame:
+    """Lines of every ``.log`` file or folder below ``root``, an absolute path.
+
+    ``log_file`` is the path below the root and ``line_no`` counts from 1. A log is read whole to
+    number its lines.
+    """
+    logs = (spark.read.option("recursiveFileLookup", "true")
+            .option("pathGlobFilter", "{*.log,part-*.txt}").text(root, wholetext=True))
+    lines = F.posexplode(F.split(F.regexp_replace("value", r"\r?\n\z", ""), r"\r?\n")).alias("at", "line")
+    log_file = _stored_name(path_below(root, stored_path()))
+    return logs.select(log_file.alias("log_file"), lines).where(F.col("log_file").endswith(".log")).select(
+        "log_file", (F.col("at") + 1).cast("long").alias("line_no"), "line")
+
+
 def scan_csv_tagged(spark: SparkSession, root: str) -> DataFrame:
-    """Read CSV files with a header below ``root`` (recursively), tagging each row with the
-    file name without its extension."""
-    df = (
-        spark.read.option("header", True).option("recursiveFileLookup", "true")
-        .option("pathGlobFilter", "*.csv").csv(root)
-    )
-    return df.withColumn("name_file_csv", F.regexp_replace(F.col("_metadata.file_name"), r"\.csv$", ""))
+    """Rows of every CSV file below ``root``, an absolute path, with columns matched by name.
+
+    Files may order their columns differently or lack some, which are then null. ``csv_file`` is the
+    path below the root and ``name_file_csv`` its last part without the extension.
+    """
+    lines = (spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.csv").text(root)
+             .where("_metadata.file_block_start = 0")
+             .select(stored_path().alias("path"), "value", F.monotonically_increasing_id().alias("at")))
+    headers = lines.groupBy("path").agg(F.min_by("value", "at").alias("header"))
+    tables = [
+        spark.read.option("header", True).csv(row["paths"])
+        for row in headers.groupBy("header").agg(F.collect_list("path").alias("paths")).collect()
+    ]
+    name = _stored_name(path_below(root, stored_path()))
+    tagged = [t.select("*", name.alias("csv_file")) for t in tables]
+    return union_runs(tagged).withColumn(
+        "name_file_csv", F.regexp_replace(F.substring_index("csv_file", "/", -1), r"\.csv$", ""))
 
 
 def write_csv(df: DataFrame, path: str, replace: bool = False) -> None:

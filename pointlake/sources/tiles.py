@@ -118,6 +118,12 @@ def scan_parquet_dir(spark: SparkSession, folder: str, schema: T.StructType | No
     return reader.parquet(folder).withColumn("tile_file", tile_path_of(F.col("_metadata.file_path")))
 
 
+def stored_path() -> Column:
+    """The path of the file that a row comes from, spelled as in storage."""
+    # Spark gives it URL-encoded, but for '+', which decoding would turn into a space.
+    return F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+
+
 def path_below(root: str, path: Column) -> Column:
     """``path`` without its root folder; scheme and host may be spelled differently in both."""
     host = r"^([A-Za-z][A-Za-z0-9+.-]*:)?(//[^/]*)?"
@@ -136,9 +142,7 @@ def scan_tile_tree(spark: SparkSession, root: str, schema: T.StructType = TYPED_
         spark.read.schema(schema).option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet")
         .option("ignoreCorruptFiles", str(skip_damaged).lower()).parquet(root)
     )
-    # Spark gives the path URL-encoded, but for '+', which decoding would turn into a space.
-    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-    return tiles.select(path_below(root, path).alias("tile_file"), *schema.names)
+    return tiles.select(path_below(root, stored_path()).alias("tile_file"), *schema.names)
 
 
 def list_files(spark: SparkSession, root: str, pattern: str = TRAIN_WORD_PATTERN) -> DataFrame:

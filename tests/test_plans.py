@@ -30,9 +30,18 @@ def test_folder_read_pushes_prefix_filter(spark, sf001):
     assert "StringStartsWith(tile_file,train/)" in plan, plan
 
 
+def test_tile_null_audit_reads_no_tile_again_after_its_report(spark, sf001):
+    assert "FileScan" not in _plan(quality.tile_null_audit(spark, sf001))
+
+
 def test_audits_are_one_scan(spark, sf001):
+    from pointlake.operators.prepare import cast_to_double
+    from pointlake.operators.quality import file_null_audit
+    from pointlake.sources.tiles import LEGACY_COLUMNS
+
     for df in (quality.null_counts_job(spark, sf001), quality.null_row_check(spark, sf001),
-               quality.describe_point_columns(spark, sf001), quality.tile_null_audit(spark, sf001)):
+               quality.describe_point_columns(spark, sf001),
+               file_null_audit(cast_to_double(spark.read.parquet(f"{sf001}/legacy_points.parquet")), LEGACY_COLUMNS)):
         plan = _plan(df)
         assert plan.count("FileScan parquet") == 1, plan
 
@@ -64,6 +73,14 @@ def test_no_python_evaluation(spark, sf001, job):
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
+def test_any_number_of_chosen_tiles_prunes_the_scan(spark, sf001):
+    from pointlake.sources.manifests import load_sampled_splits
+
+    chosen = spark.range(3000).selectExpr("'train' AS split", "concat('train/', id, '.parquet') AS file_path")
+    plan = _plan(load_sampled_splits(spark.read.parquet(f"{sf001}/points.parquet"), chosen))
+    assert "In(tile_file" in plan, plan
+
+
 def test_chosen_tiles_are_pushed_into_the_scan(spark, sf001):
     plan = _plan(storage.load_sampled_splits(spark, sf001, fraction=0.5))
     assert "PushedFilters: [IsNotNull(tile_file), In(tile_file" in plan or "In(tile_file" in plan, plan

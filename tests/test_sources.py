@@ -73,6 +73,26 @@ def test_csv_round_trip_tagged_by_file(spark, sf001, tmp_path):
     assert got.select("name_file_csv").distinct().count() >= 1
 
 
+def test_csv_columns_are_matched_by_name(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("numTasks,elapsedTime\n1,10\n")
+    (tmp_path / "sub").mkdir()
+    (tmp_path / "sub/b.csv").write_text("elapsedTime,numTasks\n20,2\n")
+    (tmp_path / "c.csv").write_text("numTasks\n3\n")
+    got = TXT.scan_csv_tagged(spark, str(tmp_path)).select("csv_file", "name_file_csv", "numTasks", "elapsedTime")
+    assert sorted(map(tuple, got.collect())) == [
+        ("a.csv", "a", "1", "10"), ("c.csv", "c", "3", None), ("sub/b.csv", "b", "2", "20")]
+
+
+def test_log_lines_are_numbered_per_file(spark, tmp_path):
+    (tmp_path / "x").mkdir()
+    (tmp_path / "x/one.log").write_text("made up\n\nlast\n\n")
+    (tmp_path / "x/notes.txt").write_text("no log\n")
+    spark.createDataFrame([("written by Spark",)], "value string").coalesce(1).write.text(str(tmp_path / "two.log"))
+    assert sorted(map(tuple, TXT.scan_logs(spark, str(tmp_path)).collect())) == [
+        ("two.log", 1, "written by Spark"), ("x/one.log", 1, "made up"), ("x/one.log", 2, ""), ("x/one.log", 3, "last"),
+        ("x/one.log", 4, "")]
+
+
 def test_folder_scan_names_tiles_like_file_scan(spark, tile_root):
     got = {r[0] for r in TL.scan_parquet_dir(spark, os.path.join(tile_root, "val")).select("tile_file").distinct().collect()}
     assert got and all(p.startswith("val/") and p.endswith(".parquet") for p in got)
