@@ -1,15 +1,17 @@
-"""Removes passages of several lines that the corpus has already had, by content-defined chunks.
+"""Removes passages of two or more lines that the corpus has already had.
 
-A text is cut into chunks of lines. Whether a chunk ends after a line depends only on a rolling hash
-of that line and the one before, so a passage is cut the same way wherever it stands, and lines
-added before it shift nothing. A chunk of two or more lines that occurs again anywhere in the corpus
-is removed, except where it occurs first (smallest key, then position). Single lines always stay.
+Every two neighbouring lines are a passage of their own, so a repeated passage of any length is
+covered by repeated pairs, wherever it stands and whatever surrounds it. A line goes when it belongs
+to a pair that also stands earlier: in a text with a smaller key, or earlier in the same text. A line
+whose neighbours are both new always stays, however often it occurs alone.
 
-Hashes only find candidates: chunks are grouped by their whole text, so what is removed is equal byte
-for byte. Should two different chunks share a 64-bit hash, all their copies stay.
+Blank lines belong to the line before them: they do not part a passage, and a line with only blank
+lines around it is no passage. Pairs are compared by SHA-256, which stands for their bytes and keeps
+texts out of the shuffle. They are judged on the original texts, and each removed line still stands
+at an earlier place.
 
-All steps are DataFrame expressions. Null texts stay null and texts without a repeated chunk stay as
-they are. Rows that repeat key and text hold the same places in the corpus: neither counts as the
+All steps are DataFrame expressions. Null texts stay null and texts without a repeated passage stay
+as they are. Rows that repeat key and text hold the same places in the corpus: neither counts as the
 other's copy.
 """
 
@@ -18,46 +20,39 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-CONTINUED, BEGUN = "\nc", "\nn"
 
+def content_lines(text: Column) -> Column:
+    """The lines of a text as an array, each with the blank lines after it; joined by line feeds
+    they are the text again. Only the first can be blank."""
+    return F.split(text, r"\n(?=[^\S\n]*+\S)", -1)
 
-def line_chunks(text: Column, mean_lines: int) -> Column:
-    """The chunks of a text as an array; lines within a chunk are joined by ``CONTINUED``.
 
-    A line holds no line feed, so a line feed followed by one of two letters marks each line's role
-    without any doubt, and splitting at ``BEGUN`` yields the chunks in one pass.
-    """
-    lines = F.split(text, "\n", -1)
-    codes = F.transform(lines, lambda line: F.xxhash64(line))
-    nothing = F.lit(None).cast("long")
-    rows = F.arrays_zip(lines.alias("line"), F.concat(F.array(nothing), codes).alias("last"),
-                        F.concat(F.array(nothing, nothing), codes).alias("before"))
-    ends = lambda r: F.pmod(F.xxhash64(r["before"], r["last"]), F.lit(mean_lines)) == 0
-    marked = F.transform(F.filter(rows, lambda r: r["line"].isNotNull()), lambda r: F.concat(
-        F.when(r["last"].isNull(), "").when(r["before"].isNotNull() & ends(r), BEGUN).otherwise(CONTINUED),
-        r["line"]))
-    return F.split(F.array_join(marked, ""), BEGUN, -1)
+def line_pairs(text: Column) -> Column:
+    """SHA-256 of each line and the next one, at the place of the first; null where there is no pair."""
+    lines = content_lines(text)
+    return F.zip_with(lines, F.slice(lines, 2, F.size(lines)), lambda line, following: F.when(
+        line.rlike(r"\S"), F.unhex(F.sha2(F.concat(line, F.lit("\n"), F.substring_index(following, "\n", 1)), 256))))
 
 
-def remove_repeated_chunks(docs: DataFrame, key: str = "doc_id", text: str = "text",
-                           mean_lines: int = 3) -> DataFrame:
-    """``docs`` with every repeated chunk cut from ``text``; all columns and rows stay."""
+def remove_repeated_chunks(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """``docs`` with every repeated passage cut from ``text``; all columns and rows stay."""
     row = F.struct(F.col(key).alias("key"), F.xxhash64(text).alias("text"))
-    chunks = line_chunks(F.col(text), mean_lines)
-    placed = docs.select(row.alias("row"), F.posexplode(chunks).alias("place", "chunk")).where(
-        F.col("chunk").contains(CONTINUED)).withColumn("code", F.xxhash64("chunk"))
-
-    texts = placed.groupBy("code", "chunk").count()
-    repeated = texts.groupBy("code").agg(F.count("*").alias("texts"), F.sum("count").alias("copies")).where(
-        "texts = 1 and copies > 1").select("code")
-    copies = placed.select("code", "row", "place").join(repeated, "code")
-    first = copies.groupBy("code").agg(F.min(F.struct("row", "place")).alias("first"))
-    later = (copies.join(first, "code").where(F.struct("row", "place") != F.col("first"))
+    # the row's hash is taken before the text is unfolded, once per text and not once per line
+    placed = docs.select(row.alias("row"), line_pairs(F.col(text)).alias("pairs")).select(
+        "row", F.posexplode("pairs").alias("place", "pair")).where("pair is not null")
+
+    repeated = placed.groupBy("pair").count().where("count > 1").select("pair")
+    copies = placed.join(repeated, "pair")
+    first = copies.groupBy("pair").agg(F.min(F.struct("row", "place")).alias("first"))
+    later = (copies.join(first, "pair").where(F.struct("row", "place") != F.col("first"))
              .groupBy("row").agg(F.collect_set("place").alias("places")))
 
-    numbered = F.transform(chunks, lambda chunk, n: F.struct(n.alias("n"), chunk.alias("chunk")))
-    kept = F.filter(numbered, lambda c: ~F.array_contains("__later.places", c["n"]))
-    left = F.replace(F.array_join(F.transform(kept, lambda c: c["chunk"]), "\n"), F.lit(CONTINUED), F.lit("\n"))
     later = later.select(F.struct("row", "places").alias("__later"))
-    joined = docs.join(later, row == F.col("__later.row"), "left")
-    return joined.withColumn(text, F.when(F.col("__later").isNull(), F.col(text)).otherwise(left)).drop("__later")
+    joined = docs.join(later, row == F.col("__later.row"), "left").withColumn(
+        "__lines", F.when(F.col("__later").isNotNull(), content_lines(F.col(text))))
+    places = F.col("__later.places")
+    kept = F.array_except(F.sequence(F.lit(0), F.size("__lines") - 1),
+                          F.concat(places, F.transform(places, lambda place: place + 1)))
+    left = F.array_join(F.transform(kept, lambda place: F.get("__lines", place)), "\n")
+    return joined.withColumn(text, F.when(F.col("__later").isNull(), F.col(text)).otherwise(left)).drop(
+        "__later", "__lines")

@@ -112,6 +112,23 @@ def test_repeated_line_chunks(spark):
     assert len([line for line in left if line in passage]) < 15
 
 
+def test_short_repeated_passages_inside_different_texts(spark):
+    rng = random.Random(9)
+    rows, expected = [], {}
+    for size in range(1, 7):
+        for n in range(5):
+            passage = [prose(rng, 8) for _ in range(size)]
+            around = [[prose(rng, 8) for _ in range(3)] for _ in range(4)]
+            key, blank = 100 * size + 2 * n, "\n\n" if n == 4 else "\n"
+            rows += [(key, blank.join(around[0] + passage + around[1])), (key + 1, blank.join(around[2] + passage + around[3]))]
+            expected[key] = rows[-2][1]
+            expected[key + 1] = rows[-1][1] if size == 1 else blank.join(around[2] + around[3])
+    rows += [(900, "\n \none\n\n\ntwo\n\n"), (901, "\n \none\n\n\nthree\n\n"), (902, "x\ny\nz\nx\ny\nw")]
+    expected |= {900: rows[-3][1], 901: rows[-2][1], 902: "x\ny\nz\nw"}
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    assert {r["doc_id"]: r["text"] for r in remove_repeated_chunks(docs).collect()} == expected
+
+
 def test_benchmark_items_found_by_containment(spark):
     rng = random.Random(8)
     items = [(n, prose(rng, rng.randint(2, 40))) for n in range(30)] + [(90, None), (91, ""), (92, "a b c d E")]
