@@ -8,6 +8,8 @@ follows from it.
 * Sample. Of the 32-byte grams inside a string, the one with the smallest hash is its seed. Equal
   strings have equal seeds at equal places, and neighbouring strings share seeds, so about one suffix
   in 35 is sampled. Blocks of documents first ask which seeds occur twice at all; the rest is done.
+  Of suffixes with the same bytes around the same seed, a block passes on the earliest: the strings
+  of the others start later, so they go without being sorted.
 * Sort. Suffix tuples (seed, following bytes, preceding bytes, place) are dealt to shards by seed.
   Spark's shuffle keeps them in sorted, spilled files that are merged on reading, so the corpus may
   be far larger than memory. A shard sorts its tuples by the bytes after and the bytes before the
@@ -37,7 +39,7 @@ PIECE = 1 << 20  # positions handled at once; a seed's place within them takes 2
 SHARDS = 3  # shards of suffix tuples per block of documents; a tuple takes over 200 bytes
 CODES = tokens.mix(np.arange(1, 257, dtype=np.uint64))
 
-SPANS = "block int, part int, tuples binary"
+SPANS = "block int, part int, tuples binary, runs binary"
 
 
 @cache
@@ -110,8 +112,31 @@ def _tuple_type(length: int) -> np.dtype:
                      ("key", "<i8"), ("at", "<i8"), ("text", "<i4"), ("block", "<i4")])
 
 
+def _later_copies(rows: np.ndarray) -> np.ndarray:
+    """Which tuples have the seed, bytes and strings of another one that stands earlier."""
+    width = rows.dtype.fields["key"][1]
+    same = np.ascontiguousarray(rows.view(np.uint8).reshape(len(rows), rows.itemsize)[:, :width])
+    group = pa.Array.from_buffers(pa.binary(width), len(rows), [None, pa.py_buffer(same)]).dictionary_encode().indices.to_numpy()
+    order = np.lexsort((rows["at"], rows["key"], group))
+    _, begins, sizes = np.unique(group[order], return_index=True, return_counts=True)
+    first = np.empty(len(rows), np.int64)
+    first[order] = np.repeat(order[begins], sizes)
+    return (rows["key"] != rows["key"][first]) | (rows["at"] != rows["at"][first])
+
+
+def _merged(text: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Byte runs (text, start, end) with those that touch made one; no run may lie inside another."""
+    order = np.lexsort((start, text))
+    text, start, end = text[order], start[order], end[order]
+    new = np.ones(len(text), bool)
+    new[1:] = (text[1:] != text[:-1]) | (start[1:] > end[:-1])
+    begins = np.flatnonzero(new)
+    lasts = np.append(begins[1:], len(text))[:len(begins)] - 1
+    return np.column_stack((text[begins], start[begins], end[lasts])).astype("<i8")
+
+
 def _sample(parts: int, length: int):
-    """Suffix tuples of the repeated seeds, packed by shard."""
+    """Suffix tuples of the repeated seeds, packed by shard, and the runs that go without them."""
 
     def sample(docs: pa.Table, answers: pa.Table) -> pa.Table:
         docs, answers = _ordered(docs), answers.sort_by("part")
@@ -125,7 +150,7 @@ def _sample(parts: int, length: int):
         keys = docs["key"].cast(pa.int64()).fill_null(np.iinfo(np.int64).min).to_numpy()
         edges = blocks.cut(grams[chosen], parts)
         padded = np.concatenate((np.zeros(length, np.uint8), texts.data, np.zeros(length, np.uint8)))
-        packer, packed = zstandard.ZstdCompressor(level=1), []
+        packer, packed, copied = zstandard.ZstdCompressor(level=1), [], [chosen[:0]]
         for a, b in zip(edges, edges[1:]):
             own = chosen[a:b]
             rows = np.zeros(len(own), _tuple_type(length))
@@ -139,9 +164,16 @@ def _sample(parts: int, length: int):
             rows["after"] = np.ascontiguousarray(after).view(f"V{length}")[:, 0]
             rows["before"] = np.ascontiguousarray(before).view(f"V{length - GRAM}")[:, 0]
             rows["key"], rows["at"], rows["text"] = keys[text[own]], at[own], text[own]
+            if len(own):
+                later = _later_copies(rows)
+                copied.append(own[later])
+                rows = rows[~later]
             packed.append(packer.compress(rows.tobytes()))
+        gone = np.concatenate(copied)
+        runs = packer.compress(_merged(text[gone], first[gone], last[gone] + length).tobytes())
         return pa.table({"block": pa.array([block] * parts, pa.int32()), "part": pa.array(range(parts), pa.int32()),
-                         "tuples": packed})
+                         "tuples": packed,
+                         "runs": pa.array([runs if part == block % parts else None for part in range(parts)], pa.binary())})
 
     return sample
 
@@ -205,8 +237,10 @@ def _induce(length: int):
         edges = np.searchsorted(block[begins], np.unique(table["block"].to_numpy()))
         edges = np.append(edges, len(begins))
         packer = zstandard.ZstdCompressor(level=1)
-        return pa.table({"block": pa.array(np.unique(table["block"].to_numpy()), pa.int32()),
-                         "runs": [packer.compress(runs[a:b].tobytes()) for a, b in zip(edges, edges[1:])]})
+        found = pa.table({"block": pa.array(np.unique(table["block"].to_numpy()), pa.int32()),
+                          "runs": pa.array([packer.compress(runs[a:b].tobytes()) for a, b in zip(edges, edges[1:])], pa.binary())})
+        passed_on = table.select(["block", "runs"]).filter(table["runs"].is_valid())
+        return pa.concat_tables([found, passed_on.cast(found.schema)])
 
     return induce
 

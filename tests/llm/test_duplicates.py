@@ -4,14 +4,17 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
+import pyarrow as pa
 import xxhash
+import zstandard
 from pyspark.sql import functions as F
 
 from pointlake.llm.components import connected_components
 from pointlake.llm.decontamination import contained_items
 from pointlake.llm.line_dedup import remove_repeated_chunks
 from pointlake.llm.near_duplicates import keep_one_of_each, near_duplicate_groups
-from pointlake.llm.substring_dedup import remove_repeated_strings
+from pointlake.llm.substring_dedup import _answer, _ask, _sample, _tuple_type, remove_repeated_strings
 
 
 def prose(rng: random.Random, words: int) -> str:
@@ -93,6 +96,18 @@ def test_repeated_strings_are_those_of_brute_force(spark):
         assert got[key] == bytes(c for n, c in enumerate(data) if n not in gone), key
 
 
+def test_a_block_passes_on_one_suffix_per_context():
+    def passed_on(copies):
+        text = prose(random.Random(12), 400)
+        docs = pa.table({"key": pa.array(range(copies), pa.int64()), "print": pa.array(range(copies), pa.int64()),
+                         "text": [text] * copies, "block": pa.array([0] * copies, pa.int32())})
+        sampled = _sample(1, 100)(docs, _answer(_ask(1, 100)(docs)))
+        unpacked = zstandard.ZstdDecompressor().decompress(sampled["tuples"][0].as_py())
+        return len(np.frombuffer(unpacked, _tuple_type(100)))
+
+    assert passed_on(200) == passed_on(2) > 0
+
+
 def test_repeated_line_chunks(spark):
     rng = random.Random(7)
     passage = [prose(rng, 12) for _ in range(30)]
