@@ -18,8 +18,8 @@ their first and last position, and each weak part meets its own and the two neig
 So a text with thousands of parts gives as many rows, never pairs of them.
 
 Everything runs as DataFrame expressions. Spans count characters (code points), end exclusive. Null
-and empty texts have no spans. Rows that repeat key and text come back as one row; rows that share
-only the key stay apart.
+and empty texts have no spans. Every row comes back: rows that repeat key and text are searched once
+and returned as often as they came.
 """
 
 from __future__ import annotations
@@ -61,11 +61,14 @@ def _parts(docs: DataFrame, key: str, text: str) -> DataFrame:
     """Every strong and weak part as (row, kind, start, end); a text without parts has one null part.
 
     The text is split at the matches of a kind; the lengths of gaps and matches add up to positions.
+    Equal rows are one ``row`` with their number as ``copies``, so that no gap is added twice.
     """
     value = F.coalesce(F.col(text), F.lit(""))
     every = F.concat(*(_matches(value, n, pattern) for n, (_, pattern, *_) in enumerate(STRONG + WEAK)))
     matches = docs.select(F.struct(F.col(key).alias("key"), F.xxhash64(value).alias("text")).alias("row"),
                           every.alias("matches")).select("row", F.posexplode_outer("matches").alias("place", "m"))
+    matches = matches.groupBy("row", "place", "m").agg(F.count("*").alias("copies")).select(
+        F.struct("row.key", "row.text", "copies").alias("row"), "place", "m")
     upto = Window.partitionBy("row", "m.kind").orderBy("place")
     end = F.sum(F.col("m.gap") + F.coalesce(F.length("m.found"), F.lit(0))).over(upto)
     parts = matches.select("row", "m.kind", "m.found", end.cast("int").alias("end"))
@@ -102,7 +105,8 @@ def find_secrets(docs: DataFrame, key: str = "doc_id", text: str = "text", scope
     span = F.struct("start", "kind", "end")
     found = parts.select("row", F.when(is_strong, span).alias("span")).union(linked.select("row", span))
     return (found.groupBy("row").agg(F.array_sort(F.collect_list("span")).alias("spans"))
-            .select(F.col("row.key").alias(key), "spans"))
+            .select(F.col("row.key").alias(key),
+                    F.explode(F.array_repeat("spans", F.col("row.copies").cast("int"))).alias("spans")))
 
 
 def span_text(spans: Column) -> Column:

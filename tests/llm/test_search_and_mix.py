@@ -47,6 +47,18 @@ def test_weak_parts_need_a_complement_nearby(spark):
                      5: ["endpoint", "access"], 6: []}
 
 
+def test_repeated_rows_all_return_with_right_places(spark):
+    # Texts made up for this test.
+    text = f"é user: ann password: abcdefgh1 {ACCESS} {'word ' * 100} {BARE} token=abcdefgh2 {BARE}"
+    rows = [(1, text)] * 3 + [(1, "other"), (2, text), (3, None), (3, None), (None, text), (None, text)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    got = [(r[0], r[1]) for r in find_secrets(docs).select("doc_id", span_text(F.col("spans"))).collect()]
+    spans = spans_of(spark, [text])[0]
+    assert f"access:{text.index(ACCESS)}:{text.index(ACCESS) + len(ACCESS)}" in spans.split(",")
+    expected = [(key, spans if value == text else "") for key, value in rows]
+    assert sorted(got, key=str) == sorted(expected, key=str)
+
+
 def test_nearest_vectors_are_exact(spark):
     rng = np.random.default_rng(10)
     rows = [(n, [float(np.float32(x)) for x in rng.normal(size=24) * rng.choice([0.01, 1, 50])]) for n in range(300)]
