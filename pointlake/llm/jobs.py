@@ -14,6 +14,7 @@ from pointlake.llm.mixing import mix_sources
 from pointlake.llm.near_duplicates import near_duplicate_groups
 from pointlake.llm.nearest import nearest_vectors
 from pointlake.llm.secrets import find_secrets, span_text
+from pointlake.llm.sharding import shuffle_into_shards
 from pointlake.llm.substring_dedup import remove_repeated_strings
 from pointlake.llm.toxicity import fit_toxicity
 from pointlake.sources.tables import read_table
@@ -104,3 +105,16 @@ def documents_without_repeated_strings(spark: SparkSession, data_dir: str) -> Da
     cut = F.aggregate("removed", F.lit(0).cast("long"), lambda total, s: total + s["end"] - s["start"])
     return left.select("doc_id", (F.octet_length("kept") + cut).cast("long").alias("n_bytes"), cut.alias("n_removed"),
                        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def shuffled_shards(spark: SparkSession, data_dir: str, shards: int = 24) -> DataFrame:
+    """Random shard and slot of every document, in shards of equal row counts.
+
+    ``size`` is the text's bytes plus 8 for the row itself. Another number of shards deals all rows anew, so
+    ``grown_shard`` is null.
+    """
+    placed = shuffle_into_shards(read_table(spark, data_dir, "documents"), shards)
+    text = F.coalesce("text", F.lit(""))
+    return placed.select("doc_id", (F.octet_length(text) + 8).cast("long").alias("size"),
+                         F.crc32(text).alias("text_crc32"), F.lit("rows").alias("law"), "place.shard", "place.slot",
+                         F.lit(None).cast("int").alias("grown_shard"))
