@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pointlake.session import scratch_path
+from pointlake.session import broadcast_if_small, cut_lineage, scratch_path
 
 
 def _shuffled(seed: int):
@@ -65,10 +65,10 @@ def shuffle_into_shards(docs: DataFrame, shards: int, text: str = "text", into:
     shuffled = shuffle_into_buckets(docs, text, seed, bucket_bytes)
     one_row_each = shuffled.groupBy("bucket", "part").agg(F.count(F.lit(1)).alias("rows"))
     before = Window.orderBy("bucket", "part").rowsBetween(Window.unboundedPreceding, -1)
-    begins = one_row_each.select("bucket", "part", F.coalesce(F.sum("rows").over(before), F.lit(0)).alias("begin"))
+    begins = cut_lineage(one_row_each.select("bucket", "part", F.coalesce(F.sum("rows").over(before), F.lit(0)).alias("begin")))
     place = F.col("begin") + F.col("place")
     dealt = F.struct((place % shards).cast("int").alias("shard"), F.floor(place / shards).alias("slot"))
-    return shuffled.join(begins, ["bucket", "part"]).select(
+    return shuffled.join(broadcast_if_small(begins), ["bucket", "part"]).select(
         *(F.col("row").getField(c).alias(c) for c in docs.columns if c.lower() != into.lower()), dealt.alias(into))
 
 
