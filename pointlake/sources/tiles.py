@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pointlake.sources.footers import literal_path, read_together, stored_footers
+
 # The typed tile schema: column names and Spark types of a stored tile.
 TYPED_TILE_SCHEMA = T.StructType(
     [
@@ -91,31 +93,33 @@ def scan_parquet(spark: SparkSession, root: str, paths: Iterable[str],
                  schema: T.StructType | None = None) -> DataFrame:
     """Read tile files (paths relative to ``root``) as one table with a ``tile_file`` column.
 
-    Only the listed files are opened. A path listed twice is read once. ``schema`` pins
-    the column types instead of reading them from the file footers.
+    Only the listed files are opened. A path listed twice is read once. Tiles may store a column in
+    different number types; it gets the narrowest type that fits all, or that of ``schema``.
     """
     rel = sorted(set(paths))
     if not rel:
         raise ValueError("no tile files to read")
     root = root.rstrip("/")
-    reader = spark.read.schema(schema) if schema is not None else spark.read
-    df = reader.parquet(*[f"{root}/{p}" for p in rel])
-    return df.withColumn("tile_file", tile_path_of(F.col("_metadata.file_path")))
+    footers = stored_footers(spark, [literal_path(f"{root}/{p}") for p in rel])
+    return _tile_file_last(read_together(footers, tile_path_of(stored_path()), schema))
 
 
 def scan_with_schema(spark: SparkSession, root: str, paths: Iterable[str],
                      schema: T.StructType = LEGACY_TILE_SCHEMA) -> DataFrame:
-    """Read tile files with a declared schema (default: the 22 text columns of legacy
-    tiles) instead of the types in their footers; the schema must match the stored types."""
+    """Read tile files with a declared schema (default: the 22 text columns of legacy tiles).
+
+    Stored numbers of any type are cast to the declared one; a value that does not fit is an error."""
     return scan_parquet(spark, root, paths, schema=schema)
 
 
 def scan_parquet_dir(spark: SparkSession, folder: str, schema: T.StructType | None = None) -> DataFrame:
     """Read every ``*.parquet`` file of a folder as one table (side files are ignored)."""
-    reader = spark.read.option("pathGlobFilter", "*.parquet")
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(folder).withColumn("tile_file", tile_path_of(F.col("_metadata.file_path")))
+    footers = stored_footers(spark, folder, recursive=False)
+    return _tile_file_last(read_together(footers, tile_path_of(stored_path()), schema))
+
+
+def _tile_file_last(tiles: DataFrame) -> DataFrame:
+    return tiles.select(*[c for c in tiles.columns if c != "tile_file"], "tile_file")
 
 
 def stored_path() -> Column:
@@ -131,18 +135,15 @@ def path_below(root: str, path: Column) -> Column:
     return F.regexp_replace(path, host + re.escape(folder) + "/+", "")
 
 
-def scan_tile_tree(spark: SparkSession, root: str, schema: T.StructType = TYPED_TILE_SCHEMA,
+def scan_tile_tree(spark: SparkSession, root: str, schema: T.StructType | None = TYPED_TILE_SCHEMA,
                    skip_damaged: bool = False) -> DataFrame:
     """Read every tile below ``root``, an absolute path, at any depth as one table.
 
-    ``tile_file`` is each file's path below the root, spelled as in storage. A damaged file is an
-    error unless ``skip_damaged`` is set; then the rows read before the damage remain.
+    ``tile_file`` is each file's path below the root, spelled as in storage. Stored numbers of any type are
+    cast to ``schema``; with None, every column gets the narrowest type that fits all tiles. A damaged file
+    is an error unless ``skip_damaged`` is set; then the rows read before the damage remain.
     """
-    tiles = (
-        spark.read.schema(schema).option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet")
-        .option("ignoreCorruptFiles", str(skip_damaged).lower()).parquet(root)
-    )
-    return tiles.select(path_below(root, stored_path()).alias("tile_file"), *schema.names)
+    return read_together(stored_footers(spark, root), path_below(root, stored_path()), schema, root, skip_damaged)
 
 
 def list_files(spark: SparkSession, root: str, pattern: str = TRAIN_WORD_PATTERN) -> DataFrame:

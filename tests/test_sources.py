@@ -176,3 +176,56 @@ def test_audit_carries_on_past_damaged_files(spark, odd_root):
         "val/broken.parquet": ("unreadable", None, None, None),
         "val/text.parquet": ("unreadable", None, None, None),
     }
+
+
+def store_tile(df, tmp_path, name):
+    """Write the rows to the one Parquet file ``name``."""
+    df.coalesce(1).write.parquet(str(tmp_path / "stage" / name))
+    part, = (tmp_path / "stage" / name).glob("part-*")
+    (tmp_path / "root" / name).parent.mkdir(parents=True, exist_ok=True)
+    os.rename(part, tmp_path / "root" / name)
+
+
+def test_tiles_of_different_number_types_are_one_table(spark, tmp_path):
+    kinds = {"smallint": "float", "bigint": "double", "double": "double", "float": "float"}
+    for n, (kind, xyz) in enumerate(kinds.items()):
+        rows = spark.range(3).selectExpr(f"array({xyz}(id), {xyz}(1.5)) xyz", f"CAST(id + {n} AS {kind}) Intensity")
+        store_tile(rows if n else rows.withColumn("Red", F.lit(1).cast("smallint")), tmp_path, f"val/T [{n}] {{a,b}}.parquet")
+    root = str(tmp_path / "root")
+    paths = [f"val/T [{n}] {{a,b}}.parquet" for n in range(4)]
+    for got in (TL.scan_parquet(spark, root, paths), TL.scan_parquet_dir(spark, f"{root}/val"),
+                TL.scan_tile_tree(spark, root, schema=None)):
+        assert {"xyz": "array<double>", "Intensity": "double", "Red": "smallint", "tile_file": "string"} == dict(got.dtypes)
+        values = {(r["tile_file"], r["Intensity"], r["xyz"][0], r["Red"]) for r in got.collect()}
+        assert values == {(p, i + n, i, None if n else 1) for n, p in enumerate(paths) for i in range(3)}
+    declared = TL.scan_tile_tree(spark, root)
+    assert declared.dtypes[1:] == [(f.name, f.dataType.simpleString()) for f in TL.TYPED_TILE_SCHEMA]
+    assert declared.agg(F.sum("Intensity")).first()[0] == 30
+    whole = TL.scan_parquet(spark, root, paths[:2])
+    assert dict(whole.dtypes)["Intensity"] == "bigint"
+
+
+def test_unsigned_numbers_and_text_in_tiles(spark, tmp_path):
+    import pyarrow as pa
+    from pyarrow import parquet as pq
+
+    for name, kind, value in (("a", pa.uint16(), 65_535), ("b", pa.int16(), -1), ("c", pa.string(), "1.000")):
+        pq.write_table(pa.table({"Intensity": pa.array([value], kind)}), tmp_path / f"{name}.parquet")
+    got = TL.scan_parquet(spark, str(tmp_path), ["a.parquet", "b.parquet"])
+    assert {r["Intensity"] for r in got.collect()} == {65_535, -1}
+    with pytest.raises(ValueError, match="Intensity"):
+        TL.scan_parquet_dir(spark, str(tmp_path))
+
+
+def test_empty_tile_with_a_large_footer(spark, tmp_path):
+    import pyarrow as pa
+    from pyarrow import parquet as pq
+
+    from pointlake.plans.storage import audit_folder
+
+    schema = pa.schema([("Intensity", pa.int16())], {"notes": "made up " * 300_000})
+    pq.write_table(schema.empty_table(), tmp_path / "none.parquet")
+    assert (tmp_path / "none.parquet").stat().st_size > 2 << 20
+    (tmp_path / "text.parquet").write_bytes(b"no Parquet" * 300_000)
+    got = {r["tile_file"]: r["status"] for r in audit_folder(spark, str(tmp_path)).collect()}
+    assert got == {"none.parquet": "empty", "text.parquet": "unreadable"}
