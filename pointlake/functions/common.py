@@ -15,8 +15,3 @@ def finite_or_null(c: Column) -> Column:
     """The value as double, with NaN turned into null (for aggregates that skip NaN)."""
     d = c.cast("double")
     return F.when(~F.isnan(d), d)
-
-
-def is_nan(c: Column) -> Column:
-    """True for NaN, false for numbers, null for null."""
-    return F.isnan(c.cast("double"))

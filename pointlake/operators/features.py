@@ -27,6 +27,8 @@ from pointlake.sources.tiles import split_of
 # Cell sizes in metres: ground cells for height, neighbourhood cells for local statistics.
 GROUND_CELL_SIZE = 5.0
 LOCAL_CELL_SIZE = 2.0
+# At most this many cells are handled as crowded ones.
+CROWDED_CELLS = 10_000
 # Denominator offset of roughness (elevation spread over range).
 ROUGHNESS_EPSILON = 0.01
 
@@ -199,14 +201,21 @@ def add_terrain_features(df: DataFrame, keys: list[str] | None = None,
 
 def _attach_cell_aggregate(df: DataFrame, keys: list[str], size: float, aggs: dict[str, Column]) -> DataFrame:
     """Aggregate per (keys, cell) with map-side partial aggregation and join the result
-    back to every point of the cell (null cell parts match each other)."""
+    back to every point of the cell (null cell parts match each other).
+
+    A cell with more than a ten-thousandth of all points is crowded. There are fewer than
+    ``CROWDED_CELLS`` of them however large the data, so their statistics are broadcast, and
+    their points stay where they are. Only the other points are shuffled by cell.
+    """
     cx, cy = cell_pair(F.col("x"), F.col("y"), size)
     pts = df.withColumns({"__cx": cx, "__cy": cy})
     group = [*keys, "__cx", "__cy"]
-    stats = pts.groupBy(*group).agg(*[e.alias(n) for n, e in aggs.items()])
-    stats = stats.select(*[F.col(c).alias("__s" + c) for c in group], *aggs)
+    stats = pts.groupBy(*group).agg(F.count(F.lit(1)).alias("__points"), *[e.alias(n) for n, e in aggs.items()])
+    stats = stats.select(*[F.col(c).alias("__s" + c) for c in group], "__points", *aggs)
+    crowded = F.broadcast(stats.where(F.col("__points") > df.count() / CROWDED_CELLS))
     cond = [F.col(c).eqNullSafe(F.col("__s" + c)) for c in group]
-    return pts.join(stats, cond, "left").drop(*group[len(keys):], *["__s" + c for c in group])
+    others = pts.join(crowded, cond, "left_anti").join(stats, cond, "left")
+    return pts.join(crowded, cond).union(others).drop(*group[len(keys):], "__points", *["__s" + c for c in group])
 
 
 def height_above_ground(df: DataFrame, keys: list[str] | None = None, size: float = GROUND_CELL_SIZE) -> DataFrame:

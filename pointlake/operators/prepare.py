@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from pointlake.functions.casts import text_to_double
+from pointlake.session import broadcast_if_small, cut_lineage
 from pointlake.sources.tiles import CLASSIFIER_COLUMNS, LEGACY_COLUMNS
 
 # Acquisition columns of legacy tiles that carry no land-cover signal.
@@ -58,29 +58,34 @@ def rows_with_nulls(df: DataFrame) -> DataFrame:
     return df.where(any_null(df))
 
 
-def sample_rows(df: DataFrame, fraction: float = 0.1, seed: int = 0,
-                key: list[Column] | None = None) -> DataFrame:
-    """Keep each row independently with probability ``fraction``, repeatably.
+def sample_rows(df: DataFrame, fraction: float = 0.1, seed: int = 0) -> DataFrame:
+    """Keep each row, copies included, independently with probability ``fraction``, repeatably.
 
-    The keep decision is a hash of the seed and ``key`` (default: every column), so the
-    same seed and input give the same rows however the data is partitioned. Pass a key
-    that tells repeated rows apart (such as file path and row index) to sample copies of
-    a row independently.
+    A hash of the seed, the row's values and, among equal rows, its number decides. So the same seed
+    and rows give the same sample, however the data is partitioned or stored. Rows that occur once are
+    chosen where they lie; only hashes are shuffled to find the others. Equal rows are counted, not
+    gathered, so a row that repeats very often is no burden to one task.
     """
     if fraction is None or not 0 <= fraction <= 1:
         raise ValueError(f"fraction must be in [0, 1], got {fraction}")
-    parts = key if key is not None else [F.col(c) for c in df.columns]
-    h = F.xxhash64(F.lit(int(seed)), *parts)
-    # Map the 64-bit hash onto [0, 1) with its low 53 bits.
-    u = h.bitwiseAND(F.lit((1 << 53) - 1)).cast("double") / F.lit(float(1 << 53))
-    return df.where(u < F.lit(float(fraction)))
+
+    def chosen(copy: Column) -> Column:
+        h = F.xxhash64(F.lit(int(seed)), "values", copy)
+        # Map the 64-bit hash onto [0, 1) with its low 53 bits.
+        return h.bitwiseAND(F.lit((1 << 53) - 1)).cast("double") / F.lit(float(1 << 53)) < F.lit(float(fraction))
+
+    rows = df.select(F.struct(*df.columns).alias("row"), F.xxhash64(*df.columns).alias("values"))
+    repeated = cut_lineage(rows.groupBy("values").count().where("count > 1").select("values"))
+    repeated = broadcast_if_small(repeated)
+    once = rows.join(repeated, "values", "left_anti").where(chosen(F.lit(1)))
+    counted = rows.join(repeated, "values", "left_semi").groupBy("row", "values").agg(F.count(F.lit(1)).alias("n"))
+    million = 1_000_000  # numbers are made a million at a time
+    parts = counted.withColumn("first", F.explode(F.sequence(F.lit(1).cast("long"), "n", F.lit(million).cast("long"))))
+    copies = parts.withColumn("copy", F.explode(F.sequence("first", F.least("n", F.col("first") + million - 1))))
+    return once.select("row.*").union(copies.where(chosen(F.col("copy").cast("int"))).select("row.*"))
 
 
 def preview(df: DataFrame, n: int = 20, order_by: list[str] | None = None) -> DataFrame:
     """First ``n`` rows under a full ascending ordering, nulls first (a distributed top-k)."""
     cols = order_by or df.columns
     return df.orderBy(*[F.col(c).asc_nulls_first() for c in cols]).limit(n)
-
-
-def numeric_columns(df: DataFrame) -> list[str]:
-    return [f.name for f in df.schema.fields if isinstance(f.dataType, T.NumericType)]

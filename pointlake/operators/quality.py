@@ -6,11 +6,12 @@ of twenty columns is one scan and one tiny shuffle, not twenty jobs.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pointlake.functions.common import finite_or_null
+from pointlake.session import cut_lineage
 
 
 def _stack(one_row: DataFrame, columns: list[str], fields: list[str], name_col: str = "column") -> DataFrame:
@@ -129,87 +130,51 @@ def summarize_vectors(df: DataFrame, elements: dict[str, Column]) -> DataFrame:
 
 
 def exact_quantiles(df: DataFrame, columns: list[str], probabilities: list[float]) -> DataFrame:
-    """Exact interpolated quantiles per column without gathering a column in one task.
+    """Exact interpolated quantiles per column without sorting its values or gathering them in one task.
 
     Quantile p of n sorted values v0..v(n-1) is v(floor(h)) + (h - floor(h)) *
-    (v(floor(h)+1) - v(floor(h))) with h = p * (n - 1). The values of all columns are
-    unpivoted and range-partitioned by (column, value), a distributed sort; each row's
-    position inside its sorted partition comes from ``monotonically_increasing_id`` (the
-    partition index sits in its upper bits). Per-partition counts give every partition's
-    offset, so the few needed order statistics are picked by exact position. Only a count
-    per (partition, column) and the picked values reach the driver.
+    (v(floor(h)+1) - v(floor(h))) with h = p * (n - 1). Equal values are counted first, so a
+    column of 16-bit numbers shrinks to at most 65,536 rows. The counted values are dealt into
+    ranges, and the ranges' totals tell in which of them each wanted value lies. Running totals
+    are then taken in those few ranges only. Only one total per range and column and the
+    wanted values reach the driver.
 
     Output: column, count, then ``q0``, ``q1``, ... in the order of ``probabilities``
     (null when the column has no values).
     """
     spark = df.sparkSession
-    vals = df.select(F.explode(F.array(*[
+    values = df.select(F.explode(F.array(*[
         F.struct(F.lit(i).alias("c"), finite_or_null(F.col(c)).alias("v")) for i, c in enumerate(columns)
     ])).alias("r")).select("r.c", "r.v").where(F.col("v").isNotNull())
-    # As many range partitions as the session shuffles into, and at least one per core.
-    n_parts = max(1, spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    # A deterministic tie-breaker in the range key spreads a value repeated on a large share
-    # of rows over several partitions; equal values are interchangeable for quantiles.
-    tie = F.xxhash64(F.spark_partition_id(), F.monotonically_increasing_id())
-    ranked = (
-        vals.withColumn("__t", tie)
-        .repartitionByRange(n_parts, "c", "v", "__t").sortWithinPartitions("c", "v", "__t")
-        .withColumn("__id", F.monotonically_increasing_id())
-        .withColumn("__part", F.shiftright(F.col("__id"), 33))
-        .withColumn("__pos", F.col("__id").bitwiseAND(F.lit((1 << 33) - 1)))
-    )
-    from pyspark import StorageLevel
-
-    ranked = ranked.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        sizes = ranked.groupBy("__part", "c").agg(F.count(F.lit(1)).alias("n"), F.min("__pos").alias("p0"))
-        sizes = sorted(sizes.collect(), key=lambda r: (r["__part"], r["c"]))
-        # Global rank -> (partition, local position): walk partitions in range order.
-        total = {i: 0 for i in range(len(columns))}
-        spans: dict[int, list[tuple[int, int, int, int]]] = {i: [] for i in range(len(columns))}
-        for r in sizes:
-            spans[r["c"]].append((total[r["c"]], r["n"], r["__part"], r["p0"]))
-            total[r["c"]] += r["n"]
-        wanted: dict[tuple[int, int], set[int]] = {}
-        needs: dict[tuple[int, float], tuple[int, int, float]] = {}
-        for i in range(len(columns)):
-            n = total[i]
-            for p in probabilities:
-                if n == 0:
-                    continue
-                h = p * (n - 1)
-                lo = int(h)
-                hi = min(lo + 1, n - 1)
-                needs[(i, p)] = (lo, hi, h - lo)
-                for rank in (lo, hi):
-                    for start, cnt, part, p0 in spans[i]:
-                        if start <= rank < start + cnt:
-                            wanted.setdefault((part, i), set()).add(p0 + rank - start)
-        picked: dict[tuple[int, int], float] = {}
-        if wanted:
-            cond = F.lit(False)
-            for (part, i), positions in wanted.items():
-                cond = cond | ((F.col("__part") == part) & (F.col("c") == i) & F.col("__pos").isin(sorted(positions)))
-            for r in ranked.where(cond).select("__part", "c", "__pos", "v").collect():
-                picked[(r["c"], r["__pos"], r["__part"])] = r["v"]
-        by_rank: dict[tuple[int, int], float] = {}
-        for (i, pos, part), v in picked.items():
-            for start, cnt, sp, p0 in spans[i]:
-                if sp == part:
-                    by_rank[(i, start + pos - p0)] = v
-        rows = []
-        for i, c in enumerate(columns):
-            qs = []
-            for p in probabilities:
-                if (i, p) not in needs:
-                    qs.append(None)
-                    continue
-                lo, hi, frac = needs[(i, p)]
-                a, b = by_rank[(i, lo)], by_rank[(i, hi)]
-                qs.append(a + frac * (b - a))
-            rows.append((c, total[i], *qs))
-    finally:
-        ranked.unpersist()
+    counted = values.groupBy("c", "v").agg(F.count(F.lit(1)).alias("n"))
+    parts = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    counted = cut_lineage(counted.repartitionByRange(parts, "c", "v").withColumn("part", F.spark_partition_id()))
+    totals = counted.groupBy("c", "part").agg(F.sum("n").alias("n")).orderBy("c", "part").collect()
+    count = {i: sum(r["n"] for r in totals if r["c"] == i) for i in range(len(columns))}
+    places = {(i, p): p * (count[i] - 1) for i in range(len(columns)) for p in probabilities if count[i]}
+    ranks = {(i, rank) for (i, _), h in places.items() for rank in (int(h), min(int(h) + 1, count[i] - 1))}
+    wanted, begin = [], dict.fromkeys(count, 0)
+    for r in totals:
+        i, end = r["c"], begin[r["c"]] + r["n"]
+        wanted += [(i, r["part"], rank, rank - begin[i]) for own, rank in ranks if own == i and begin[i] <= rank < end]
+        begin[i] = end
+    at = {}
+    if wanted:
+        asked = spark.createDataFrame(wanted, "c int, part int, rank long, place long")
+        upto = Window.partitionBy("c", "part").orderBy("v")
+        near = counted.join(F.broadcast(asked.select("c", "part").distinct()), ["c", "part"])
+        near = near.withColumn("upto", F.sum("n").over(upto))
+        found = near.join(F.broadcast(asked), ["c", "part"]).where("place < upto AND place >= upto - n")
+        at = {(r["c"], r["rank"]): r["v"] for r in found.select("c", "rank", "v").collect()}
+
+    def quantile(i: int, p: float) -> float | None:
+        if not count[i]:
+            return None
+        h = places[i, p]
+        low, high = at[i, int(h)], at[i, min(int(h) + 1, count[i] - 1)]
+        return low + (h - int(h)) * (high - low)
+
     fields = [T.StructField("column", T.StringType()), T.StructField("count", T.LongType())]
     fields += [T.StructField(f"q{j}", T.DoubleType()) for j in range(len(probabilities))]
-    return spark.createDataFrame(rows, T.StructType(fields))
+    return spark.createDataFrame([(c, count[i], *(quantile(i, p) for p in probabilities)) for i, c in enumerate(columns)],
+                                 T.StructType(fields))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -150,11 +150,7 @@ def sample_points(spark: SparkSession, data_dir: str, fraction: float = 0.1, see
     A row is told apart by its values, and copies of a row by their number, so copies are
     sampled independently and the choice depends neither on partitioning nor on files.
     """
-    pts = _points(spark, data_dir)
-    values = F.xxhash64(*pts.columns)
-    numbered = pts.withColumn("__values", values).withColumn(
-        "__copy", F.row_number().over(Window.partitionBy("__values").orderBy("__values")))
-    return PR.sample_rows(numbered, fraction, seed, key=[F.col("__values"), F.col("__copy")]).select(*pts.columns)
+    return PR.sample_rows(_points(spark, data_dir), fraction, seed)
 
 
 def load_points_view(spark: SparkSession, data_dir: str, view: str = "points") -> DataFrame:

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pointlake.operators import runs as RN
+from pointlake.session import scratch_path
 from pointlake.sources.tables import read_table
-from pointlake.sources.text import scan_csv_tagged, scan_logs
+from pointlake.sources.text import scan_csv_tagged, scan_logs, write_csv
 
 
 def log_messages_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,6 +44,17 @@ def run_table_of_folder(spark: SparkSession, root: str) -> DataFrame:
     return RN.run_results(scan_logs(spark, root), metrics.select("metrics_file", *values))
 
 
+def saved_run_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The run table saved as CSV with a header, for spreadsheets and charts, and read from there.
+
+    ``out_dir`` must not exist yet (default: a fresh folder below the checkpoint root).
+    """
+    table = run_results_table(spark, data_dir)
+    out_dir = out_dir or scratch_path(spark, "run-table")
+    write_csv(table, out_dir)
+    return spark.read.schema(table.schema).option("header", True).csv(out_dir)
+
+
 def efficiency_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cluster efficiency per run."""
     return RN.efficiency_metrics(run_results_table(spark, data_dir))

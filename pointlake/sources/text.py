@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pointlake.operators.runs import union_runs
@@ -32,15 +32,22 @@ def _stored_name(path: Column) -> Column:
 def scan_logs(spark: SparkSession, root: str) -> DataFrame:
     """Lines of every ``.log`` file or folder below ``root``, an absolute path.
 
-    ``log_file`` is the path below the root and ``line_no`` counts from 1. A log is read whole to
-    number its lines.
+    ``log_file`` is the path below the root and ``line_no`` counts from 1. Spark cuts a large log into
+    blocks that several tasks read. Lines are numbered within each block, and the line counts of the
+    blocks before it give the number of its first line.
     """
     logs = (spark.read.option("recursiveFileLookup", "true")
-            .option("pathGlobFilter", "{*.log,part-*.txt}").text(root, wholetext=True))
-    lines = F.posexplode(F.split(F.regexp_replace("value", r"\r?\n\z", ""), r"\r?\n")).alias("at", "line")
-    log_file = _stored_name(path_below(root, stored_path()))
-    return logs.select(log_file.alias("log_file"), lines).where(F.col("log_file").endswith(".log")).select(
-        "log_file", (F.col("at") + 1).cast("long").alias("line_no"), "line")
+            .option("pathGlobFilter", "{*.log,part-*.txt}").text(root))
+    lines = logs.select(stored_path().alias("path"), F.col("_metadata.file_block_start").alias("block"),
+                        F.monotonically_increasing_id().alias("at"), F.col("value").alias("line"))
+    lines = lines.withColumn("log_file", _stored_name(path_below(root, F.col("path")))).where(
+        F.col("log_file").endswith(".log"))
+    block = ["log_file", "path", "block"]
+    before = Window.partitionBy("log_file").orderBy("path", "block").rowsBetween(Window.unboundedPreceding, -1)
+    begins = lines.groupBy(*block).agg(F.count(F.lit(1)).alias("lines")).select(
+        *block, F.coalesce(F.sum("lines").over(before), F.lit(0)).alias("begin"))
+    numbered = lines.withColumn("place", F.row_number().over(Window.partitionBy(*block).orderBy("at")))
+    return numbered.join(begins, block).select("log_file", (F.col("begin") + F.col("place")).alias("line_no"), "line")
 
 
 def scan_csv_tagged(spark: SparkSession, root: str) -> DataFrame:

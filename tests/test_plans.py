@@ -1,7 +1,9 @@
 """Physical plans: pruned scans, pushed filters, one pass for audits, no Python evaluation."""
 
 import pytest
+from pyspark.sql import functions as F
 
+from pointlake.operators import features as FE
 from pointlake.plans import classify, features, quality, runs, storage, text
 
 
@@ -25,6 +27,24 @@ def test_point_features_one_aggregate_and_no_cell_window(spark, sf001):
     assert all(any(a > w for a in aggregates) for w in windows), plan
 
 
+@pytest.mark.parametrize("add", [FE.height_above_ground, FE.local_stats])
+def test_points_of_a_crowded_cell_stay_where_they_are(spark, add):
+    """A third of all points lie in one cell. Without adaptive plans, a join on the cell would put them in one task."""
+    points = spark.range(90_000, numPartitions=9).selectExpr(
+        "'train' AS split", "IF(id % 3 = 0, 1.0D, id * 10.0D) AS x", "1.0D AS y", "CAST(id AS double) AS z", "id")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        got = add(points)
+        plan = _plan(got)
+        largest = got.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert "BroadcastHashJoin" in plan and largest < 15_000, largest
+    assert got.count() == 90_000
+    crowded = got.where("x = 1.0 AND id = 3").first()
+    assert crowded["height_above_ground"] == 3 if add is FE.height_above_ground else crowded["local_density"] == 30_000
+
+
 def test_folder_read_pushes_prefix_filter(spark, sf001):
     plan = _plan(storage.read_tile_folder_job(spark, sf001, "train"))
     assert "StringStartsWith(tile_file,train/)" in plan, plan

@@ -50,6 +50,42 @@ def test_sample_points_is_repeatable_and_near_fraction(spark, sf001):
     assert abs(ca - 0.1 * n) <= 5 * sd
 
 
+def test_equal_rows_are_sampled_apart(spark):
+    from pointlake.operators.prepare import sample_rows
+
+    rows = spark.range(3_000).selectExpr("IF(id < 1000, -1, id) AS id", "array(1.0D) AS xyz")
+    got = sample_rows(rows, 0.3, seed=5)
+    assert [r["id"] for r in got.orderBy("id").collect()] == [
+        r["id"] for r in sample_rows(rows.repartition(3, "xyz"), 0.3, seed=5).orderBy("id").collect()]
+    assert got.exceptAll(rows).count() == 0
+    for part, size in (("id < 0", 1_000), ("id > 0", 2_000)):
+        assert abs(got.where(part).count() - 0.3 * size) < 5 * (size * 0.21) ** 0.5
+
+
+def test_rows_that_occur_once_are_sampled_in_place(spark):
+    from pointlake.operators.prepare import sample_rows
+
+    plan = sample_rows(spark.range(100).selectExpr("id", "id AS other"), 0.5)._jdf.queryExecution().executedPlan().toString()
+    once = plan.split("Project")[1]
+    assert "LeftAnti" in once and "BroadcastHashJoin" in once and "Exchange hashpartitioning" not in once, plan
+
+
+def test_quantiles_of_repeated_odd_and_missing_values(spark):
+    import numpy as np
+
+    from pointlake.operators.quality import exact_quantiles
+
+    values = {"a": [n % 7 for n in range(1_001)], "b": [n * 0.1 for n in range(998)] + [float("nan"), None, float("inf")],
+              "c": [5.5] + [None] * 1_000, "d": [None] * 1_001}
+    df = spark.createDataFrame(list(zip(*values.values())), "a int, b double, c double, d double")
+    got = {r["column"]: tuple(r)[1:] for r in exact_quantiles(df, list(values), [0.0, 0.25, 0.99]).collect()}
+    for name, column in values.items():
+        real = [v for v in column if v is not None and v == v]
+        expected = np.quantile(real, [0.0, 0.25, 0.99]) if real else [None] * 3
+        assert got[name][0] == len(real)
+        assert all(g == e if e is None else np.isclose(g, e) for g, e in zip(got[name][1:], expected))
+
+
 def test_sample_rows_rejects_bad_fraction(spark, sf001):
     from pointlake.operators.prepare import sample_rows
 

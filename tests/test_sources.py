@@ -70,7 +70,7 @@ def test_csv_round_trip_tagged_by_file(spark, sf001, tmp_path):
     TXT.write_csv(metrics, str(root / "run-a"))
     got = TXT.scan_csv_tagged(spark, str(root))
     assert got.count() == metrics.count()
-    assert got.select("name_file_csv").distinct().count() >= 1
+    assert {r["name_file_csv"] for r in got.collect()} == {"run-a"}
 
 
 def test_csv_columns_are_matched_by_name(spark, tmp_path):
@@ -93,6 +93,23 @@ def test_log_lines_are_numbered_per_file(spark, tmp_path):
         ("x/one.log", 4, "")]
 
 
+def test_large_logs_are_numbered_across_blocks(spark, tmp_path):
+    logs = {"a.log": 20_000, "sub/b.log": 3_000}
+    (tmp_path / "sub").mkdir()
+    for name, lines in logs.items():
+        (tmp_path / name).write_text("".join(f"made up {n} {'x' * (n % 90)}\n" for n in range(1, lines + 1)))
+    block = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(block)
+    spark.conf.set(block, "100k")
+    try:
+        assert spark.read.text(str(tmp_path / "a.log")).rdd.getNumPartitions() > 5
+        got = TXT.scan_logs(spark, str(tmp_path)).collect()
+    finally:
+        spark.conf.set(block, before)
+    assert len(got) == sum(logs.values())
+    assert all(r["line"].split()[2] == str(r["line_no"]) for r in got)
+
+
 def test_folder_scan_names_tiles_like_file_scan(spark, tile_root):
     got = {r[0] for r in TL.scan_parquet_dir(spark, os.path.join(tile_root, "val")).select("tile_file").distinct().collect()}
     assert got and all(p.startswith("val/") and p.endswith(".parquet") for p in got)
