@@ -133,26 +133,31 @@ def mean_features(df: DataFrame, by: list[str], columns: list[str] = FEATURE_COL
 
     ``df`` needs split, x, y, z, the ``by`` columns and all ``columns`` but the terrain
     features. Those are the same for all points of a cell (height apart, which is z less the
-    cell's ground), so sums per cell and group are enough: points are read and aggregated
-    once and never joined.
+    cell's ground), so they are averaged from counts per cell and group. All other features are
+    averaged straight per group. Only the two small results are joined, never the points.
     """
-    values = {c: finite_or_null(F.col(c)) for c in columns if c not in TERRAIN_COLUMNS}
-    values["height_above_ground"] = finite_or_null(F.col("z"))
-    totals = {f"__sum_{c}": F.sum(v) for c, v in values.items()} | {f"__n_{c}": F.count(v) for c, v in values.items()}
-    cells = cell_statistics(df, ["split"], within=[c for c in by if c != "split"], totals=totals)
+    straight = [c for c in columns if c not in TERRAIN_COLUMNS]
+    means = df.groupBy(*by).agg(F.count(F.lit(1)).alias("points"), *[
+        F.avg(finite_or_null(F.col(c))).alias(f"mean_{c}") for c in straight])
+    terrain = [c for c in columns if c in TERRAIN_COLUMNS]
+    if not terrain:
+        return means
+    z = finite_or_null(F.col("z"))
+    cells = cell_statistics(df, ["split"], within=[c for c in by if c != "split"],
+                            totals={"__sum_z": F.sum(z), "__n_z": F.count(z)})
     cells = roughness(cells.withColumnRenamed("__ssplit", "split"))
 
     def mean(c: str) -> Column:
-        if c in values:
-            total, count = F.col(f"__sum_{c}"), F.col(f"__n_{c}")
-            if c == "height_above_ground":
-                total = total - count * F.col("ground_z")
+        if c == "height_above_ground":
+            total, count = F.col("__sum_z") - F.col("__n_z") * F.col("ground_z"), F.col("__n_z")
         else:
             value = finite_or_null(F.col(c))
             total, count = value * F.col("__rows"), F.when(value.isNotNull(), F.col("__rows"))
         return F.try_divide(F.sum(total), F.sum(count).cast("double")).alias(f"mean_{c}")
 
-    return cells.groupBy(*by).agg(F.sum("__rows").alias("points"), *map(mean, columns))
+    groups = cells.groupBy(*[F.col(c).alias(f"__{c}") for c in by]).agg(*map(mean, terrain))
+    same = [F.col(c).eqNullSafe(F.col(f"__{c}")) for c in by]
+    return means.join(groups, same).select(*by, "points", *[f"mean_{c}" for c in columns])
 
 
 def add_terrain_features(df: DataFrame, keys: list[str] | None = None,

@@ -143,10 +143,9 @@ def exact_quantiles(df: DataFrame, columns: list[str], probabilities: list[float
     (null when the column has no values).
     """
     spark = df.sparkSession
-    values = df.select(F.explode(F.array(*[
-        F.struct(F.lit(i).alias("c"), finite_or_null(F.col(c)).alias("v")) for i, c in enumerate(columns)
-    ])).alias("r")).select("r.c", "r.v").where(F.col("v").isNotNull())
-    counted = values.groupBy("c", "v").agg(F.count(F.lit(1)).alias("n"))
+    numbered = df.select(*[finite_or_null(F.col(c)).alias(str(i)) for i, c in enumerate(columns)])
+    values = numbered.unpivot([], numbered.columns, "c", "v").where(F.col("v").isNotNull())
+    counted = values.groupBy(F.col("c").cast("int").alias("c"), "v").agg(F.count(F.lit(1)).alias("n"))
     parts = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
     counted = cut_lineage(counted.repartitionByRange(parts, "c", "v").withColumn("part", F.spark_partition_id()))
     totals = counted.groupBy("c", "part").agg(F.sum("n").alias("n")).orderBy("c", "part").collect()

@@ -286,16 +286,37 @@ PROFILE_COLUMNS = ["x", "y", "z", "intensity", "returnnumber", "numberofreturns"
 def legacy_tile_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile of cast legacy tiles: complete rows only, acquisition columns dropped.
 
-    Also reports points per class code and nulls per column after the cast.
+    Also reports points per class code and nulls per column after the cast. The text is read and
+    cast once, into one small row per class code that holds everything; deviations are merged
+    exactly from those of the classes.
     """
-    cast = PR.cast_to_double(_legacy(spark, data_dir))
-    for row in Q.class_counts(cast, "classification").collect():
-        log.info("legacy class %s: %s points", row[0], row[1])
-    for row in Q.null_counts(cast.select(*LEGACY_COLUMNS)).collect():
-        log.info("legacy nulls %s: %s", row["column"], row["null_count"])
-    kept = PR.rename_label(PR.drop_columns(cast, PR.ACQUISITION_COLUMNS), "classification", "label")
-    kept = PR.drop_null_rows(kept, PROFILE_COLUMNS)
-    return Q.describe_columns(kept, PROFILE_COLUMNS)
+    cast = PR.cast_to_double(_legacy(spark, data_dir)).withColumn("label", F.col("classification"))
+    complete = ~PR.any_null(cast, PROFILE_COLUMNS)
+    for c in PROFILE_COLUMNS:
+        complete = complete & ~F.isnan(c)
+    aggregates = [F.count(F.lit(1)).alias("rows")]
+    aggregates += [F.count_if(F.col(c).isNull()).alias(f"nulls__{c}") for c in LEGACY_COLUMNS]
+    for c in PROFILE_COLUMNS:
+        v = F.when(complete, F.col(c))
+        aggregates += [F.count(v).alias(f"n__{c}"), F.avg(v).alias(f"mean__{c}"), F.min(v).alias(f"min__{c}"),
+                       F.max(v).alias(f"max__{c}"), (F.var_pop(v) * F.count(v)).alias(f"m2__{c}")]
+    classes = cut_lineage(cast.groupBy(F.col("classification").alias("code")).agg(*aggregates))
+    for row in classes.orderBy("code").collect():
+        log.info("legacy class %s: %s points", row["code"], row["rows"])
+    for name, nulls in classes.agg(*[F.sum(f"nulls__{c}").alias(c) for c in LEGACY_COLUMNS]).first().asDict().items():
+        log.info("legacy nulls %s: %s", name, nulls or 0)
+    parts = classes.select(F.inline(F.array(*[F.struct(F.lit(c).alias("column"), *[
+        F.col(f"{part}__{c}").alias(part) for part in ("n", "mean", "min", "max", "m2")]) for c in PROFILE_COLUMNS])))
+    count = F.coalesce(F.sum("n"), F.lit(0))
+    whole = parts.groupBy("column").agg(count.alias("count"), F.try_divide(F.sum(F.col("n") * F.col("mean")), count).alias("average"))
+    spread = F.sum(F.col("m2") + F.col("n") * F.pow(F.col("mean") - F.col("average"), 2))
+    found = parts.join(whole, "column").groupBy("column", "count", "average").agg(
+        F.when(F.col("count") > 1, F.sqrt(spread / (F.col("count") - 1))).alias("stddev"),
+        F.min("min").alias("min"), F.max("max").alias("max"))
+    names = F.array(*map(F.lit, PROFILE_COLUMNS))
+    empty = spark.range(1).select(F.explode(names).alias("column"))
+    return empty.join(found, "column", "left").select(
+        "column", F.coalesce("count", F.lit(0).cast("long")).alias("count"), F.col("average").alias("mean"), "stddev", "min", "max")
 
 
 # --- reference SQL for DuckDB ----------------------------------------------------------------

@@ -1,5 +1,7 @@
 """Physical plans: pruned scans, pushed filters, one pass for audits, no Python evaluation."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -68,15 +70,23 @@ def test_audits_are_one_scan(spark, sf001):
 
 def test_profile_reads_only_needed_columns(spark, sf001):
     plan = _plan(features.class_height_greenness(spark, sf001))
-    assert "ReadSchema: struct<tile_file:string,xyz:array<double>,Classification:smallint,Red:smallint,Infrared:smallint>" in plan or \
-        "ReadSchema: struct<tile_file:string,xyz:array<double>,Classification:smallint,Infrared:smallint,Red:smallint>" in plan, plan
-    assert "GpsTime" not in plan
+    read = [set(re.findall(r"(\w+):", schema)) for schema in re.findall("ReadSchema: struct<(.*)>", plan)]
+    assert sorted(map(sorted, read)) == [["Classification", "Infrared", "Red"], ["Classification", "tile_file", "xyz"]], plan
 
 
 @pytest.mark.parametrize("job", [features.class_height_greenness, features.class_feature_profile])
-def test_class_profiles_read_points_once_and_join_nothing(spark, sf001, job):
+def test_class_profiles_join_groups_but_never_points(spark, sf001, job):
+    """Both sides of the only join are aggregates of one scan each."""
     plan = _plan(job(spark, sf001))
-    assert plan.count("FileScan parquet") == 1 and "Join" not in plan, plan
+    assert plan.count("FileScan parquet") == 2 and plan.count("Join") == 1, plan
+    join, *sides = [line for line in plan.split("\n") if "Join" in line or "Aggregate" in line or "FileScan" in line]
+    assert "Join" in join
+    kinds = ["scan" if "FileScan" in line else "aggregate" for line in sides]
+    assert kinds[0] == "aggregate" and kinds[kinds.index("scan") + 1] == "aggregate", plan
+
+
+def test_legacy_profile_reads_the_text_once(spark, sf001):
+    assert "FileScan" not in _plan(quality.legacy_tile_profile(spark, sf001))
 
 
 def test_stop_words_are_broadcast(spark, sf001):
