@@ -21,8 +21,9 @@ from pointlake.sources.tables import read_table
 
 
 def remainder(key: str, parts: int) -> Column:
-    """Fold of a row: the CRC-32 of its key, written as text, modulo ``parts``."""
-    return F.pmod(F.crc32(F.col(key).cast("string")), F.lit(parts))
+    """Fold of a row: the CRC-32 of its key, written as text, modulo ``parts``. A null key counts as empty text,
+    so it falls into fold 0."""
+    return F.pmod(F.crc32(F.coalesce(F.col(key).cast("string"), F.lit(""))), F.lit(parts))
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -132,11 +132,11 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                      pa.array(times)], ["lang", "gram", "times"])
 
 
-def fit_languages(examples: DataFrame, max_texts: int = 2_000, max_grams: int = 50_000) -> LanguageFilter:
+def fit_languages(examples: DataFrame, max_texts: int = 2_000) -> LanguageFilter:
     """Learn the filter from ``examples`` (text, lang).
 
-    About ``max_texts`` examples of each language are used, chosen by a hash of the text, and of
-    each language its ``max_grams`` most frequent n-grams. Both bound the filter's size.
+    About ``max_texts`` examples of each language are used, chosen by a hash of the text. That bounds
+    the filter's size.
     """
     examples = examples.where("text is not null and lang is not null").select("text", "lang")
     sizes = {r["lang"]: r["count"] for r in examples.groupBy("lang").count().collect()}
@@ -150,9 +150,7 @@ def fit_languages(examples: DataFrame, max_texts: int = 2_000, max_grams: int =
     totals = counts.groupBy("lang").agg(F.sum("times").alias("total"))
     rates = counts.join(totals, "lang").select("lang", "gram", "times", (F.col("times") / F.col("total")).alias("rate"))
     top = Window.partitionBy("gram")
-    own = Window.partitionBy("lang").orderBy(F.desc("times"), "gram")
     kept = (rates.withColumn("most", F.max("rate").over(top)).where("times > 1 and rate >= 0.5 * most")
-            .withColumn("place", F.row_number().over(own)).where(F.col("place") <= max_grams)
             .select("lang", "gram").toArrow())
     languages = sorted(sizes)
     slot_bits = max(12, int(np.ceil(np.log2(max(len(kept), 1) * 4))))

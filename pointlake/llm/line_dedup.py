@@ -8,7 +8,7 @@ whose neighbours are both new always stays, however often it occurs alone.
 Blank lines belong to the line before them: they do not part a passage, and a line with only blank
 lines around it is no passage. Pairs are compared by SHA-256, which stands for their bytes and keeps
 texts out of the shuffle. They are judged on the original texts, and each removed line still stands
-at an earlier place.
+at an earlier place. A repeated passage of few words, such as two closing brackets, stays.
 
 All steps are DataFrame expressions. Null texts stay null and texts without a repeated passage stay
 as they are. Rows that repeat key and text hold the same places in the corpus: neither counts as the
@@ -34,25 +34,29 @@ def line_pairs(text: Column) -> Column:
         line.rlike(r"\S"), F.unhex(F.sha2(F.concat(line, F.lit("\n"), F.substring_index(following, "\n", 1)), 256))))
 
 
-def remove_repeated_chunks(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``docs`` with every repeated passage cut from ``text``; all columns and rows stay."""
-    row = F.struct(F.col(key).alias("key"), F.xxhash64(text).alias("text"))
+def remove_repeated_chunks(docs: DataFrame, key: str = "doc_id", text: str = "text", least_words: int = 10) -> DataFrame:
+    """``docs`` with every repeated passage of at least ``least_words`` words cut from ``text``; all columns
+    and rows stay."""
+    identity = F.struct(F.col(key).alias("key"), F.xxhash64(text).alias("text"))
     # the row's hash is taken before the text is unfolded, once per text and not once per line
-    placed = docs.select(row.alias("row"), line_pairs(F.col(text)).alias("pairs")).select(
-        "row", F.posexplode("pairs").alias("place", "pair")).where("pair is not null")
+    placed = docs.select(identity.alias("id"), line_pairs(F.col(text)).alias("pairs")).select(
+        "id", F.posexplode("pairs").alias("place", "pair")).where("pair is not null")
 
     repeated = placed.groupBy("pair").count().where("count > 1").select("pair")
     copies = placed.join(repeated, "pair")
-    first = copies.groupBy("pair").agg(F.min(F.struct("row", "place")).alias("first"))
-    later = (copies.join(first, "pair").where(F.struct("row", "place") != F.col("first"))
-             .groupBy("row").agg(F.collect_set("place").alias("places")))
-
-    later = later.select(F.struct("row", "places").alias("__later"))
-    joined = docs.join(later, row == F.col("__later.row"), "left").withColumn(
-        "__lines", F.when(F.col("__later").isNotNull(), content_lines(F.col(text))))
-    places = F.col("__later.places")
-    kept = F.array_except(F.sequence(F.lit(0), F.size("__lines") - 1),
-                          F.concat(places, F.transform(places, lambda place: place + 1)))
-    left = F.array_join(F.transform(kept, lambda place: F.get("__lines", place)), "\n")
-    return joined.withColumn(text, F.when(F.col("__later").isNull(), F.col(text)).otherwise(left)).drop(
-        "__later", "__lines")
+    first = copies.groupBy("pair").agg(F.min(F.struct("id", "place")).alias("first"))
+    later = (copies.join(first, "pair").where(F.struct("id", "place") != F.col("first"))
+             .groupBy("id").agg(F.array_sort(F.collect_set("place")).alias("places")))
+
+    rows = docs.select(F.struct(*docs.columns).alias("row"), identity.alias("id"), F.col(text).alias("text"))
+    joined = rows.join(later, "id", "left").withColumn("lines", F.when(F.col("places").isNotNull(), content_lines(F.col("text"))))
+    # a passage begins where the place before it does not belong to a repeated pair
+    begins = F.filter("places", lambda place, n: (n == 0) | (F.get("places", n - 1) != place - 1))
+    ends = F.filter("places", lambda place, n: ~F.get("places", n + 1).eqNullSafe(place + 1))
+    passages = F.zip_with(begins, ends, lambda begin, end: F.sequence(begin, end + 1))
+    long = F.filter(passages, lambda places: F.regexp_count(
+        F.array_join(F.slice("lines", places[0] + 1, F.size(places)), "\n"), F.lit(r"\S+")) >= least_words)
+    kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), F.flatten(long))
+    left = F.array_join(F.transform(kept, lambda place: F.get("lines", place)), "\n")
+    shortened = F.when(F.col("places").isNull(), F.col("text")).otherwise(left)
+    return joined.select(*((shortened if c == text else F.col("row").getField(c)).alias(c) for c in docs.columns))

@@ -21,6 +21,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from pointlake.llm import blocks, tokens
 
@@ -116,12 +117,12 @@ def _walk(backoff: float):
 
 def score_texts(docs: DataFrame, learn: Column, key: str = "doc_id", text: str = "text",
                 backoff: float = BACKOFF, block_bytes: int = 8 << 20) -> DataFrame:
-    """Score every row of ``docs`` by a model learned from the rows where ``learn`` is true.
+    """Score every row of ``docs`` by a model learned from the rows where ``learn`` is true (not null).
 
     Returns the key, ``learn``, tokens, known (tokens seen in training), learned_tokens (N),
     word_score (log10 probability by word counts alone, 0.1 added to each) and score.
     """
-    rows, parts = blocks.in_blocks(docs, key, text, block_bytes, learn=learn)
+    rows, parts = blocks.in_blocks(docs, key, text, block_bytes, learn=F.coalesce(learn, F.lit(False)))
     answers = (rows.groupBy("block").applyInArrow(_ask(parts), QUESTION)
                .groupBy("part").applyInArrow(_answer, ANSWER))
     kind = docs.schema[key].dataType.simpleString()

@@ -83,7 +83,7 @@ def mix_sources(docs: DataFrame, key: str = "doc_id", text: str = "text", source
     """Add to every document how often the mix takes it.
 
     The added struct ``into`` holds size, source_size, target (both of its source) and copies. Other
-    columns stay, whatever their names. ``goals`` go to :func:`source_targets`.
+    columns stay, whatever their names; one already called ``into`` is replaced. ``goals`` go to :func:`source_targets`.
     """
     place = F.shiftrightunsigned(F.xxhash64(key, text), 64 - PLACE_BITS)
     rows = cut_lineage(docs.select(F.col(source).alias("source"), place.alias("place"),
@@ -95,9 +95,10 @@ def mix_sources(docs: DataFrame, key: str = "doc_id", text: str = "text", source
     limits = thresholds(rows, extra).withColumnRenamed("source", "of")
     plan = targets.join(limits, F.expr("source <=> of"), "left").select(
         F.struct("source", "source_size", "target", "passes",
-                 F.coalesce("threshold", F.lit(0)).alias("threshold")).alias("__plan"))
-    once_more = (place < F.col("__plan.threshold")).cast("long")
-    mixed = docs.join(broadcast_if_small(plan, 100_000), F.col(source).eqNullSafe(F.col("__plan.source")))
-    return mixed.withColumn(into, F.struct(
-        word_size(F.col(text)).alias("size"), "__plan.source_size", "__plan.target",
-        (F.col("__plan.passes") + once_more).alias("copies"))).drop("__plan")
+                 F.coalesce("threshold", F.lit(0)).alias("threshold")).alias("plan"))
+    rows = docs.select(F.struct(*docs.columns).alias("row"), F.col(source).alias("source"), place.alias("place"),
+                       word_size(F.col(text)).alias("size"))
+    once_more = (F.col("place") < F.col("plan.threshold")).cast("long")
+    mixed = rows.join(broadcast_if_small(plan, 100_000), F.expr("source <=> plan.source"))
+    return mixed.select(*(F.col("row").getField(c).alias(c) for c in docs.columns if c.lower() != into.lower()), F.struct(
+        "size", "plan.source_size", "plan.target", (F.col("plan.passes") + once_more).alias("copies")).alias(into))

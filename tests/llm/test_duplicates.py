@@ -141,7 +141,17 @@ def test_short_repeated_passages_inside_different_texts(spark):
     rows += [(900, "\n \none\n\n\ntwo\n\n"), (901, "\n \none\n\n\nthree\n\n"), (902, "x\ny\nz\nx\ny\nw")]
     expected |= {900: rows[-3][1], 901: rows[-2][1], 902: "x\ny\nz\nw"}
     docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
-    assert {r["doc_id"]: r["text"] for r in remove_repeated_chunks(docs).collect()} == expected
+    assert {r["doc_id"]: r["text"] for r in remove_repeated_chunks(docs, least_words=1).collect()} == expected
+
+
+def test_passages_of_few_words_stay(spark):
+    rng = random.Random(10)
+    passage = [prose(rng, 4) for _ in range(3)]
+    code = [f"if {prose(rng, 3)} {{\n{prose(rng, 3)}\n}}\n}}\n{prose(rng, 2)}" for _ in range(3)]
+    rows = [(n, text, "own", 1, 2) for n, text in enumerate([*code, "\n".join([*passage, "}", "}"]), "\n".join(["}", "}", "new", *passage])])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, `__later` string, lines int, places int")
+    got = remove_repeated_chunks(docs).orderBy("doc_id").collect()
+    assert [tuple(r) for r in got] == [*rows[:4], (4, "}\n}\nnew", "own", 1, 2)]
 
 
 def test_benchmark_items_found_by_containment(spark):

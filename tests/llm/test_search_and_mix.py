@@ -83,9 +83,9 @@ def test_no_vector_to_search(spark):
 @pytest.mark.parametrize("share", [0.5, 1.5])
 def test_sources_come_near_their_targets(spark, share):
     rng = random.Random(11)
-    rows = [(n, "w " * rng.randint(0, 40), rng.choice(["a", "a", "a", "b", "c", "É", None]), "own") for n in range(3000)]
-    rows += [(5000, None, "a", "x"), (5001, "w", None, "x"), (5001, "w", None, "x"), (5002, "", "only empty", "x")]
-    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, size string")
+    rows = [(n, "w " * rng.randint(0, 40), rng.choice(["a", "a", "a", "b", "c", "É", None]), "own", 0) for n in range(3000)]
+    rows += [(5000, None, "a", "x", 1), (5001, "w", None, "x", 1), (5001, "w", None, "x", 1), (5002, "", "only empty", "x", 1)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, size string, `__plan` int")
     mixed = mix_sources(docs, total_share=share)
     assert mixed.columns == [*docs.columns, "mix"]
     got = mixed.select("doc_id", "source", "mix.*").collect()

@@ -59,9 +59,11 @@ def test_no_language_to_learn(spark):
 def test_scores_are_those_of_the_formula(spark):
     rng = random.Random(3)
     rows = [(n, sentence(rng, ["a", "B", "ccc"], rng.randint(0, 30)), n % 3 != 0) for n in range(40)]
-    rows += [(100, None, True), (101, "  \t\n", False), (102, "never " * 3, False), (103, "a\x0bb", True), (103, "a\x0bb", True)]
+    rows += [(None, "a b a", None), (100, None, True), (101, "  \t\n", False), (102, "never " * 3, False), (103, "a\x0bb", True), (103, "a\x0bb", True)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, train boolean")
-    got = sorted(map(tuple, score_texts(docs, F.col("train"), block_bytes=500).collect()))
+    scored = score_texts(docs, F.col("train"), block_bytes=500)
+    rows = [(-1 if key is None else key, text, bool(train)) for key, text, train in rows]
+    got = sorted(map(tuple, scored.fillna(-1, ["doc_id"]).collect()))
 
     streams = [(key, train, (text or "").lower().split() + ["<end>"]) for key, text, train in rows]
     words, pairs = Counter(), Counter()
