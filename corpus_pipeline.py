@@ -41,9 +41,9 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The documents in the mix, with ``copies``: how often each is used in training."""
-    mixed = mix_sources(docs, into="__mix").where("__mix.copies > 0")
-    return mixed.withColumn("copies", F.col("__mix.copies")).drop("__mix")
+    """The documents in the mix, with ``mix_copies``: how often each is used in training."""
+    mixed = mix_sources(docs, into="mix_copies").where("mix_copies.copies > 0")
+    return mixed.withColumn("mix_copies", F.col("mix_copies.copies"))
 
 
 STAGES = [
