@@ -1,17 +1,18 @@
 """Toxicity scores from two class-conditional Kneser-Ney models.
 
 One model is learned from toxic texts and one from ordinary ones. As Kneser-Ney smoothing asks, a
-word weighs by the number of different words it follows, so a text copied a thousand times counts
-once. Every count is discounted, in proportion to the number of examples, and the discounted mass
+word weighs by the number of different contexts it stands in, a context being the words on both its
+sides. So a text copied a thousand times counts once, while an insult that always follows the same
+word still counts as often as different words come after it. Every count is discounted, in proportion to the number of examples, and the discounted mass
 goes to the counts of both classes together: a word too rare to tell the classes apart is equally
 likely in both.
 
-A text is judged by its most toxic expression: the highest difference of the two log-likelihoods
-per word, over runs of one and of four words. Because it is a mean over a fixed length, one insult
-weighs the same in a tweet and in a novel. A logistic curve, fitted on texts scored by a model that
-has not seen them, turns the two peaks into a score between 0 and 1.
+A text is judged by the difference of its two log-likelihoods per word: over the whole text, and
+where it is highest over runs of one and of four words. A mean over a fixed length lets one insult
+weigh the same in a tweet and in a novel. A logistic curve, fitted on texts scored by a model that
+has not seen them, turns the three differences into a score between 0 and 1.
 
-Null and empty texts have no expression and take the lowest peaks the curve knows, zero. Rows
+Null and empty texts have no word and count as texts without any difference. Rows
 labelled null are not learned from. If a class has no example at all, every text gets the share of
 toxic examples (0 when there are no examples).
 """
@@ -33,21 +34,23 @@ LEAST_DISCOUNT = 2.0
 
 
 def _contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each different (previous word, word) of a batch, per class and half of the examples."""
+    """Each different (neighbours, word) of a batch, per class and half of the examples."""
     for batch in batches:
         group = batch["part"].to_numpy()
         for first, part in tokens.slices(tokens.utf8(batch["text"]), 1 << 22):
             found = tokens.words(part)
             if not len(found.hash):
                 continue
-            before = np.roll(found.hash, 1)
-            before[np.flatnonzero(np.diff(found.text, prepend=-1))] = 0
+            before, after = np.roll(found.hash, 1), np.roll(found.hash, -1)
+            begins = np.flatnonzero(np.diff(found.text, prepend=-1))
+            before[begins] = after[begins - 1] = 0
+            before = tokens.mix(before * np.uint64(3) + after)
             own = group[found.text + first]
             pair = tokens.mix(before * np.uint64(3) + found.hash) + own.astype(np.uint64)
             _, kept = np.unique(pair, return_index=True)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(found.hash[kept].view(np.int64)), pa.array(before[kept].view(np.int64)),
-                 pa.array(own[kept])], ["word", "previous", "part"])
+                 pa.array(own[kept])], ["word", "neighbours", "part"])
 
 
 class WordEvidence:
@@ -69,9 +72,9 @@ class WordEvidence:
         self.evidence = ((ratio[:, 1] - ratio[:, 0]) - (rare[1] - rare[0]))[order].astype(np.float32)
 
     def peaks(self, column: pa.Array) -> np.ndarray:
-        """Per text the highest mean evidence over runs of each length in ``RUNS``."""
+        """Per text the mean evidence of its words, and the highest mean over runs of each length in ``RUNS``."""
         texts = tokens.utf8(column)
-        peaks = np.zeros((len(texts.offsets) - 1, len(RUNS)))
+        peaks = np.zeros((len(texts.offsets) - 1, 1 + len(RUNS)))
         for first, part in tokens.slices(texts):
             found = tokens.words(part)
             if not len(found.hash) or not len(self.words):
@@ -81,11 +84,13 @@ class WordEvidence:
             sums = np.concatenate(([0.0], np.cumsum(value)))
             begins = np.flatnonzero(np.diff(found.text, prepend=-1))
             lowest = np.repeat(begins, np.diff(begins, append=len(value)))
-            for k, run in enumerate(RUNS):
+            peaks[found.text[begins] + first, 0] = np.add.reduceat(value, begins) / np.diff(begins, append=len(value))
+            for k, run in enumerate(RUNS, 1):
                 start = np.maximum(np.arange(len(value)) - run + 1, lowest)
                 mean = (sums[1:] - sums[start]) / run
                 peaks[found.text[begins] + first, k] = np.maximum.reduceat(mean, begins)
-        return np.maximum(peaks, 0.0)
+        peaks[:, 1:] = np.maximum(peaks[:, 1:], 0.0)
+        return peaks
 
 
 class ToxicityModel:
@@ -154,7 +159,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text:
               .join(F.broadcast(chosen), F.col("key") == F.col("labelled"))
               .select("text", (F.col("toxic") + 2 * half).alias("part")))
 
-    contexts = sample.mapInArrow(_contexts, "word long, previous long, part int").distinct()
+    contexts = sample.mapInArrow(_contexts, "word long, neighbours long, part int").distinct()
     per_word = contexts.groupBy("word").agg(*(F.count_if(F.col("part") == p).alias(f"n{p}") for p in range(4)))
     counts = [f"n{p}" for p in range(4)]
     discount = DISCOUNT * min(max_texts, *sizes.values())
@@ -174,8 +179,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text:
             part = batch["part"].to_numpy()
             peaks = np.where((part >= 2)[:, None], *(unseen.value[h].peaks(batch["text"]) for h in (0, 1)))
             yield pa.RecordBatch.from_arrays([pa.array(part % 2), *map(pa.array, peaks.T.copy())],
-                                             ["toxic", "one", "four"])
+                                             ["toxic", "all", "one", "four"])
 
-    seen = sample.mapInArrow(held_out, "toxic int, one double, four double").toArrow()
-    peaks = np.column_stack((seen["one"].to_numpy(), seen["four"].to_numpy()))
+    seen = sample.mapInArrow(held_out, "toxic int, all double, one double, four double").toArrow()
+    peaks = np.column_stack([seen[name].to_numpy() for name in ("all", "one", "four")])
     return ToxicityModel(evidence, _logistic(peaks, seen["toxic"].to_numpy()), 0.5)

@@ -32,6 +32,23 @@ def test_toxicity_finds_insults_in_unseen_texts(spark):
     assert scores[1000] < 0.5 and scores[1001] < 0.5
 
 
+def test_toxicity_finds_an_insult_that_always_follows_the_same_word(spark):
+    rng = random.Random(4)
+    rows = []
+    for n in range(500):
+        words = sentence(rng, ["ka", "lo", "mi", "ru"], 50).split()
+        toxic = n % 5 == 0
+        for _ in range(3):
+            words.insert(rng.randrange(len(words)), "you")
+        if toxic:
+            words.insert(words.index("you") + 1, "blarg")
+        rows.append((n, " ".join(words), int(toxic)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = fit_toxicity(docs.drop("toxic"), docs.where("doc_id % 7 != 0").select("doc_id", "toxic"))
+    found = docs.select((model.score(F.col("text")) >= 0.5).cast("int").alias("found"), "toxic")
+    assert found.where("found != toxic").count() == 0
+
+
 def test_toxicity_without_examples_of_both_classes(spark):
     docs = spark.createDataFrame([(1, "a b"), (2, None)], "doc_id long, text string")
     for labels, expected in (([], 0.0), ([(1, 1)], 1.0), ([(1, None)], 0.0)):
