@@ -27,6 +27,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pointlake.llm.vector_blocks import distinct_rows, finite, search_blocks, unpacked
 from pointlake.session import cut_lineage
 
 FIRST_DEPTH = 32  # entries read from every list before the threshold is first tested; then doubled
@@ -86,8 +87,7 @@ def _search_tile(k: int, same_label: bool):
     def search(anchors: pa.Table, tiles: pa.Table) -> pa.Table:
         out = {name: [np.zeros(0, np.int64)] for name in ("anchor", "window", "found", "score")}
         if len(anchors) and len(tiles):
-            tile = Tile(tiles["rows"].combine_chunks().flatten())
-            asked = anchors["rows"].combine_chunks().flatten()
+            tile, asked = Tile(unpacked(tiles)), unpacked(anchors)
             vectors = asked.field("vector").flatten().to_numpy().astype(np.int64).reshape(len(asked), -1)
             columns = (asked.field(name).to_pylist() for name in ("at", "key", "label", "windows"))
             for vector, at, key, label, windows in zip(vectors, *columns):
@@ -106,19 +106,9 @@ def _search_tile(k: int, same_label: bool):
     return search
 
 
-def _packed(rows: DataFrame, number: str, parts: int) -> DataFrame:
-    """One row for each of ``parts`` random groups of rows and each vector length."""
-    dealt = rows.withColumn(number, F.pmod(F.xxhash64("key", "at"), F.lit(parts)).cast("int"))
-    return dealt.groupBy(F.size("vector").alias("length"), number).agg(F.collect_list(F.struct(*rows.columns)).alias("rows"))
-
-
 def _best(anchors: DataFrame, candidates: DataFrame, k: int, same_label: bool, block: int, tile: int) -> DataFrame:
     """(anchor, window, found, score, rank) of the ``k`` best candidates in every window of every anchor."""
-    blocks, tiles = -(-anchors.count() // block) or 1, -(-candidates.count() // tile) or 1
-    asked = _packed(anchors, "block", blocks).withColumn("tile", F.explode(F.sequence(F.lit(0), F.lit(tiles - 1))))
-    stored = _packed(candidates, "tile", tiles).withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-    pair = ["length", "block", "tile"]
-    found = asked.groupBy(*pair).cogroup(stored.groupBy(*pair)).applyInArrow(_search_tile(k, same_label), FOUND)
+    found = search_blocks(anchors, candidates, _search_tile(k, same_label), FOUND, block, tile)
     order = Window.partitionBy("anchor", "window").orderBy(F.desc("score"), F.asc_nulls_last("found"))
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
 
@@ -132,14 +122,10 @@ def hard_negatives(vectors: DataFrame, is_anchor: Column, positives: int = 5, ne
     Components are multiplied by ``scale`` and rounded down before scoring. ``positives`` and ``negatives``
     say how many rows are wanted of each. ``block`` anchors meet ``tile`` candidates in one task at a time.
     """
-    finite = F.forall(F.col(vector), lambda x: x.isNotNull() & (F.abs(x.cast("double")) < float("inf")))
     whole = F.transform(F.col(vector), lambda x: F.floor(x.cast("double") * F.lit(float(scale))).cast("int"))
-    usable = vectors.where(F.col(label).isNotNull() & (F.size(vector) > 0) & finite)
-    rows = cut_lineage(
-        usable.select(F.col(key).cast("long").alias("key"), F.col(label).alias("label"), whole.alias("vector"),
-                      F.coalesce(is_anchor & F.col(key).isNotNull(), F.lit(False)).alias("asks"))
-        .groupBy("key", "label", "vector", "asks").agg(F.count(F.lit(1)).alias("copies"))
-        .withColumn("at", F.monotonically_increasing_id()))
+    rows = distinct_rows(vectors.where(F.col(label).isNotNull() & finite(vector)).select(
+        F.col(key).cast("long").alias("key"), F.col(label).alias("label"), whole.alias("vector"),
+        F.coalesce(is_anchor & F.col(key).isNotNull(), F.lit(False)).alias("asks")))
     candidates, anchors = rows.drop("asks"), rows.where("asks").drop("asks")
     any_score = F.array(F.struct(F.lit(LEAST).alias("low"), F.lit(MOST).alias("high")))
     near = cut_lineage(_best(anchors.withColumn("windows", any_score), candidates, positives, True, block, tile)

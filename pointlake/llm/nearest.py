@@ -8,32 +8,34 @@ its upper limit reaches the query's k-th best lower limit; only survivors are re
 precision. Each task keeps the k best per query while it reads its candidates, and the tasks' lists
 are merged at the end. No pair that belongs to the result can be lost.
 
-Queries are broadcast in blocks of a fixed number of vectors; more queries mean more blocks, never a
-larger broadcast. Vectors that are null, zero, or hold a null or non-finite component take no part,
-and vectors are only compared with vectors of the same length. A query is not its own neighbour: rows
-with its key are left out. Ties go to the smaller key; repeated candidates each count.
+Blocks of queries meet tiles of candidates as distributed rows. Vectors that are null, zero, or hold a
+null or non-finite component take no part, and vectors are only compared with vectors of the same length.
+Rows without a key take no part either. A query is not its own neighbour: rows with its key are left out.
+Ties go to the smaller key; repeated candidates each count, and a query that occurs several times gets
+its neighbours as often.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from functools import reduce
-
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pointlake.llm.vector_blocks import distinct_rows, finite, search_blocks, unpacked
+
 TILE = 1024
+FOUND = ["at", "found", "score"]
 EXACT_SUMS = 1040  # components whose int8 products add up exactly in float32
 
 
 class Vectors:
     """Vectors of one length with their int8 form, scales and rounding-error lengths."""
 
-    def __init__(self, keys: np.ndarray, rows: np.ndarray):
-        self.keys, self.rows = keys, rows
+    def __init__(self, packed: pa.StructArray):
+        self.keys, self.numbers, self.copies = (packed.field(name).to_numpy() for name in ("key", "at", "copies"))
+        rows = packed.field("vector").flatten().cast(pa.float64()).to_numpy().reshape(len(packed), -1)
+        self.rows = rows
         self.scale = np.abs(rows).max(1) / 127
         self.small = np.rint(rows / self.scale[:, None]).astype(np.float32)
         rounded = self.small.astype(np.float64) * self.scale[:, None]
@@ -46,20 +48,6 @@ class Vectors:
         return out
 
 
-def by_length(keys: pa.Array, vectors: pa.Array) -> dict[int, Vectors]:
-    """The vectors of a batch that can take part, by their number of components."""
-    sizes = pc.fill_null(pc.list_value_length(vectors), 0).to_numpy(zero_copy_only=False)
-    out = {}
-    for size in np.unique(sizes[sizes > 0]):
-        chosen = np.flatnonzero(sizes == size)
-        rows = pc.list_flatten(vectors.take(pa.array(chosen))).cast(pa.float64()).to_numpy(zero_copy_only=False)
-        rows = rows.reshape(-1, size)
-        usable = np.isfinite(rows).all(1) & (np.abs(rows).max(1) > 0)
-        if usable.any():
-            out[int(size)] = Vectors(keys.to_numpy(zero_copy_only=False)[chosen[usable]], rows[usable])
-    return out
-
-
 def tile_product(queries: Vectors, tile: Vectors) -> tuple[np.ndarray, np.ndarray]:
     """Approximate inner products of every pair and how far each can be off."""
     about = np.zeros((len(queries.keys), len(tile.keys)))
@@ -89,6 +77,8 @@ class Best:
         if not len(row):
             return
         exact = np.einsum("ij,ij->i", self.queries.rows[row], tile.rows[column])
+        copies = np.minimum(tile.copies[column], self.k)
+        row, column, exact = (np.repeat(part, copies) for part in (row, column, exact))
         touched, row = np.unique(row, return_inverse=True)
         rows = np.concatenate((np.repeat(np.arange(len(touched)), self.k), row))
         scores = np.concatenate((self.score[touched].ravel(), exact))
@@ -99,40 +89,31 @@ class Best:
         self.score[touched], self.key[touched] = scores[first], keys[first]
 
 
-def _search(shared, k: int):
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        best = {size: [Best(block, k)] for size, block in shared.value.items()}
-        for batch in batches:
-            for size, found in by_length(batch["key"], batch["vector"]).items():
-                for own in best.get(size, []):
-                    for low in range(0, len(found.keys), TILE):
-                        own.add(found.part(low, low + TILE))
-        for own in (b for blocks in best.values() for b in blocks):
-            row, place = np.nonzero(own.score > -np.inf)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(own.queries.keys[row]), pa.array(own.key[row, place]), pa.array(own.score[row, place])],
-                ["query", "found", "score"])
+def _search(k: int):
+    def search(asked: pa.Table, stored: pa.Table) -> pa.Table:
+        if not len(asked) or not len(stored):
+            return pa.table([pa.array([], kind) for kind in (pa.int64(), pa.int64(), pa.float64())], FOUND)
+        best, tile = Best(Vectors(unpacked(asked)), k), Vectors(unpacked(stored))
+        for low in range(0, len(tile.keys), TILE):
+            best.add(tile.part(low, low + TILE))
+        row, place = np.nonzero(best.score > -np.inf)
+        return pa.table([best.queries.numbers[row], best.key[row, place], best.score[row, place]], FOUND)
 
     return search
 
 
 def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 20, key: str = "vec_id",
-                    vector: str = "embedding", block: int = 2_048) -> DataFrame:
-    """The ``k`` nearest rows of each row chosen by ``is_query``: query, rank from 1, found, score."""
-    rows = vectors.select(F.col(key).cast("long").alias("key"), F.col(vector).alias("vector"),
-                          is_query.alias("asks")).where("key is not null")
-    queries = rows.where("asks").select("key", "vector")
-    blocks = -(-queries.count() // block)
-    results = []
-    for number in range(blocks):
-        asked = queries.where(F.pmod(F.xxhash64("key"), F.lit(blocks)) == number).toArrow().combine_chunks()
-        if len(asked):
-            shared = vectors.sparkSession.sparkContext.broadcast(
-                by_length(*(asked[name].combine_chunks() for name in ("key", "vector"))))
-            results.append(rows.select("key", "vector").mapInArrow(
-                _search(shared, k), "query long, found long, score double"))
-    if not results:
-        return vectors.sparkSession.createDataFrame([], "query long, rank int, found long, score double")
-    order = Window.partitionBy("query").orderBy(F.desc("score"), "found")
-    merged = reduce(DataFrame.union, results).withColumn("rank", F.row_number().over(order))
-    return merged.where(F.col("rank") <= k).select("query", "rank", "found", "score")
+                    vector: str = "embedding", block: int = 2_048, tile: int = 8_192) -> DataFrame:
+    """The ``k`` nearest rows of each row chosen by ``is_query``: query, rank from 1, found, score.
+
+    ``block`` queries meet ``tile`` candidates in one task at a time.
+    """
+    taking_part = F.col(key).isNotNull() & finite(vector) & F.exists(vector, lambda x: x != 0)
+    rows = distinct_rows(vectors.where(taking_part).select(
+        F.col(key).cast("long").alias("key"), F.col(vector).alias("vector"), F.coalesce(is_query, F.lit(False)).alias("asks")))
+    queries = rows.where("asks")
+    found = search_blocks(queries, rows, _search(k), "at long, found long, score double", block, tile)
+    order = Window.partitionBy("at").orderBy(F.desc("score"), "found")
+    nearest = found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    asked = queries.select("at", F.col("key").alias("query"), F.explode(F.sequence(F.lit(1).cast("long"), "copies")))
+    return nearest.join(asked, "at").select("query", "rank", "found", "score")

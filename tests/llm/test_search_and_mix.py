@@ -76,6 +76,19 @@ def test_nearest_vectors_are_exact(spark):
     assert {r["query"] for r in found} == set(range(0, 340, 20))
 
 
+def test_repeated_queries_and_candidates(spark):
+    rng = np.random.default_rng(11)
+    rows = [(n, rng.normal(size=8).tolist()) for n in range(100)]
+    rows += [rows[0]] * 2 + [(0, rows[1][1])] + [rows[7]] * 30
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>").repartition(4)
+    got = sorted(tuple(r) for r in nearest_vectors(vectors, F.col("vec_id") == 0, k=5, tile=30).select("query", "rank", "found").collect())
+    expected = []
+    for key, query in rows:
+        others = sorted((-float(np.dot(query, v)), n) for n, v in rows if n != 0)
+        expected += [(0, rank, n) for rank, (_, n) in enumerate(others[:5], 1) if key == 0]
+    assert len(got) == 20 and got == sorted(expected)
+
+
 def test_no_vector_to_search(spark):
     assert nearest_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>"), F.lit(True)).count() == 0
 
