@@ -37,14 +37,29 @@ def cut(keys: np.ndarray, parts: int) -> np.ndarray:
 
 
 def pack(values: np.ndarray) -> bytes:
-    """Whole numbers from 0 in the narrowest type that holds them; the first byte is its width."""
-    top = int(values.max()) if len(values) else 0
-    width = next(w for w in (1, 2, 4, 8) if top < 1 << 8 * w)
-    return bytes([width]) + values.astype(f"<u{width}").tobytes()
+    """Whole numbers from 0 in as few bytes as the largest takes; the first byte is that width. Bytes of the
+    same rank lie together, since the upper ones are mostly zero and compress well."""
+    width = max(1, (int(values.max(initial=0)).bit_length() + 7) // 8)
+    planes = values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].T
+    return bytes([width]) + planes.tobytes()
 
 
 def unpack(packed: bytes) -> np.ndarray:
-    return np.frombuffer(packed, f"<u{packed[0]}", offset=1)
+    planes = np.frombuffer(packed, np.uint8, offset=1).reshape(packed[0], -1)
+    values = np.zeros((planes.shape[1], 8), np.uint8)
+    values[:, :packed[0]] = planes.T
+    return values.view("<u8").ravel()
+
+
+def pack_keys(keys: np.ndarray) -> bytes:
+    """Sorted 64-bit keys as the first one and the steps between them."""
+    return keys[:1].tobytes() + pack(np.diff(keys)) if len(keys) else b""
+
+
+def unpack_keys(packed: bytes) -> np.ndarray:
+    if not packed:
+        return np.zeros(0, np.uint64)
+    return np.cumsum(np.append(np.frombuffer(packed, np.uint64, 1), unpack(packed[8:])), dtype=np.uint64)
 
 
 def add_up(keys: list[bytes], counts: list[bytes]) -> tuple[np.ndarray, list[np.ndarray]]:

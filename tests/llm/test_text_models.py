@@ -83,21 +83,28 @@ def test_scores_are_those_of_the_formula(spark):
     got = sorted(map(tuple, scored.fillna(-1, ["doc_id"]).collect()))
 
     streams = [(key, train, (text or "").lower().split() + ["<end>"]) for key, text, train in rows]
-    words, pairs = Counter(), Counter()
+    words, pairs, triples = Counter(), Counter(), Counter()
     for _, train, stream in streams:
         if train:
             words.update(stream)
             pairs.update(zip(["<end>", *stream], stream))
+            triples.update(zip(["<end>", *stream], stream, stream[1:]))
     total, different = sum(words.values()), len(words)
 
     def start(word):
         return (words[word] - DISCOUNT if words[word] else DISCOUNT * different) / total
 
+    def after_word(v, word):
+        return (pairs[v, word] + BACKOFF[0] * start(word)) / (words[v] + BACKOFF[0])
+
+    def after_pair(u, v, word):
+        return (triples[u, v, word] + BACKOFF[1] * after_word(v, word)) / (pairs[u, v] + BACKOFF[1])
+
     expected = []
     for key, train, stream in streams:
         base = sum(math.log10((words[w] + 0.1) / (total + 0.1 * (different + 1))) for w in stream)
-        score = sum(math.log10((pairs[u, w] + BACKOFF * start(w)) / (words[u] + BACKOFF))
-                    for u, w in zip(["<end>", *stream], stream))
+        score = math.log10(after_word("<end>", stream[0])) + sum(
+            math.log10(after_pair(*three)) for three in zip(["<end>", *stream], stream, stream[1:]))
         expected.append((key, train, len(stream), sum(words[w] > 0 for w in stream), total, base, score))
     for mine, theirs in zip(got, sorted(expected), strict=True):
         assert mine[:5] == theirs[:5]
