@@ -22,6 +22,7 @@ nothing to learn from, every token is unseen and costs nothing.
 
 from __future__ import annotations
 
+from array import array
 from typing import NamedTuple
 
 import numpy as np
@@ -35,7 +36,7 @@ from pointlake.llm import blocks, tokens
 END = np.uint64(1)
 DISCOUNT = 0.75
 BACKOFF = (500.0, 5.0)
-RUN = 1 << 18
+RUN = 1 << 13
 
 
 class Grams(NamedTuple):
@@ -210,8 +211,8 @@ class Automaton:
     def read(self) -> np.ndarray:
         """Log10 probability of every token. Arcs are looked up for a run of tokens at a time, which bounds
         their memory however long a text is; the state is carried on."""
-        weight, target = memoryview(self.weight), memoryview(self.target)
-        failure, failure_weight = memoryview(self.failure), memoryview(self.failure_weight)
+        weight, failure_weight = (array("d", values.tobytes()) for values in (self.weight, self.failure_weight))
+        target, failure = (array("q", values.tobytes()) for values in (self.target, self.failure))
         count, state = len(self.words.keys), self.first
         out = np.zeros(len(self.words.own))
         for low in range(0, len(out), RUN):

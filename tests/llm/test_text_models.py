@@ -9,7 +9,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from pointlake.llm.language_id import fit_languages
-from pointlake.llm.lm_scoring import BACKOFF, DISCOUNT, score_texts
+from pointlake.llm.lm_scoring import BACKOFF, DISCOUNT, RUN, score_texts
 from pointlake.llm.toxicity import fit_toxicity
 
 
@@ -77,6 +77,7 @@ def test_scores_are_those_of_the_formula(spark):
     rng = random.Random(3)
     rows = [(n, sentence(rng, ["a", "B", "ccc"], rng.randint(0, 30)), n % 3 != 0) for n in range(40)]
     rows += [(None, "a b a", None), (100, None, True), (101, "  \t\n", False), (102, "never " * 3, False), (103, "a\x0bb", True), (103, "a\x0bb", True)]
+    rows += [(104, sentence(rng, ["a", "B", "ccc"], 3 * RUN), True)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, train boolean")
     scored = score_texts(docs, F.col("train"), block_bytes=500)
     rows = [(-1 if key is None else key, text, bool(train)) for key, text, train in rows]
