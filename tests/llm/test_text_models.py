@@ -110,3 +110,10 @@ def test_scores_are_those_of_the_formula(spark):
     for mine, theirs in zip(got, sorted(expected), strict=True):
         assert mine[:5] == theirs[:5]
         assert math.isclose(mine[5], theirs[5], abs_tol=1e-9) and math.isclose(mine[6], theirs[6], abs_tol=1e-9)
+
+
+def test_scores_without_texts_or_training(spark):
+    docs = spark.createDataFrame([(1, "a b c a b c"), (2, None)], "doc_id long, text string")
+    assert score_texts(docs.where("false"), F.lit(True)).collect() == []
+    assert sorted(map(tuple, score_texts(docs, F.lit(False)).collect())) == [
+        (1, False, 7, 0, 0, 0.0, 0.0), (2, False, 1, 0, 0, 0.0, 0.0)]
