@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pointlake.functions.common import finite_or_null
 from pointlake.functions.spectral import ndvi
 from pointlake.operators import features as FE
+from pointlake.operators.correlation import correlations
 from pointlake.operators.model import valid_features
 from pointlake.plans.sql_parts import POINT_FEATURES_CTE
 from pointlake.session import scratch_path
@@ -149,18 +150,10 @@ SELECT split, Classification, count(*) AS points,
 def feature_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pearson correlation of every two features over points with a complete feature vector.
 
-    Null when a feature is constant. All pairs come from one aggregate over the features.
+    Null when a feature is constant. All pairs come from one pass over the features.
     """
-    pf = FE.point_features(_points(spark, data_dir)).where(valid_features())
-    values = pf.select(*[F.col(c).cast("double").alias(c) for c in FE.FEATURE_COLUMNS])
-    pairs = list(combinations(FE.FEATURE_COLUMNS, 2))
-    spreads = [(F.min(c) < F.max(c)).alias(f"varies_{c}") for c in FE.FEATURE_COLUMNS]
-    one = values.agg(F.count(F.lit(1)).alias("points"), *spreads, *[F.corr(a, b).alias(f"{a}|{b}") for a, b in pairs])
-    rows = F.array(*[F.struct(
-        F.lit(a).alias("feature_a"), F.lit(b).alias("feature_b"), "points",
-        F.when(F.col(f"varies_{a}") & F.col(f"varies_{b}"), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), f"`{a}|{b}`")))
-        .alias("correlation")) for a, b in pairs])
-    return one.select(F.inline(rows))
+    pf = FE.point_features(_points(spark, data_dir).select("tile_file", *CLASSIFIER_COLUMNS)).where(valid_features())
+    return correlations(pf, FE.FEATURE_COLUMNS)
 
 
 FEATURE_CORRELATION_SQL = "WITH " + POINT_FEATURES_CTE + ", v AS (SELECT * FROM point_features WHERE " + " AND ".join(
