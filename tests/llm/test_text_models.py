@@ -6,8 +6,11 @@ import math
 import random
 from collections import Counter
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import functions as F
 
+from pointlake.llm import lm_scoring
 from pointlake.llm.language_id import fit_languages
 from pointlake.llm.lm_scoring import BACKOFF, DISCOUNT, RUN, score_texts
 from pointlake.llm.toxicity import fit_toxicity
@@ -117,3 +120,16 @@ def test_scores_without_texts_or_training(spark):
     assert score_texts(docs.where("false"), F.lit(True)).collect() == []
     assert sorted(map(tuple, score_texts(docs, F.lit(False)).collect())) == [
         (1, False, 7, 0, 0, 0.0, 0.0), (2, False, 1, 0, 0, 0.0, 0.0)]
+
+
+def test_triples_are_asked_about_without_the_counts_of_pairs():
+    def block(number, *texts):
+        return pa.table({"block": pa.array([number] * len(texts), pa.int32()), "text": texts, "learn": [True] * len(texts)})
+
+    docs = [block(0, "a b c d", "x y z"), block(1, "a b c e", "p q r")]
+    asked = pa.concat_tables([lm_scoring._ask(2)(rows) for rows in docs])
+    answers = pa.concat_tables([lm_scoring._answer(asked.filter(pc.equal(asked["part"], part))) for part in range(2)])
+    held = answers.filter(pc.equal(answers["block"], 0)).select(["block", "part", "pair_blocks"])
+    questions = lm_scoring._ask_triples(2)(docs[0], held)
+    # (end, a, b) and (a, b, c): only there do both blocks hold both pairs
+    assert sum(len(lm_scoring.blocks.unpack_keys(keys)) for keys in questions["triples"].to_pylist()) == 2
